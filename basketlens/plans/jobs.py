@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cleaning, customers, rfm
+from basketlens.operators import cleaning, customers, measures, reports, rfm
 from basketlens.sources.raw import read_table
 
 
@@ -123,3 +123,87 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines from the raw table (without storing them)."""
     return clean_lines(spark, data_dir)
+
+
+# Dashboard measures
+
+
+def measures_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = clean_lines(spark, data_dir)
+    return measures.measures_by_country(tx, customers.customer_master(customers.customer_profile(tx)))
+
+
+def measures_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = clean_lines(spark, data_dir)
+    return measures.measures_by_segment(tx, customers.customer_master(customers.customer_profile(tx)))
+
+
+def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = clean_lines(spark, data_dir)
+    return measures.measures_by_country_and_segment(tx, customers.customer_master(customers.customer_profile(tx)))
+
+
+def _measure(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        tx = clean_lines(spark, data_dir)
+        return fn(tx, customers.customer_master(customers.customer_profile(tx)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+total_revenue = _measure(measures.total_revenue)
+total_customers = _measure(measures.total_customers)
+total_orders = _measure(measures.total_orders)
+avg_order_value = _measure(measures.avg_order_value)
+churned_customers = _measure(measures.churned_customers)
+churn_rate_pct = _measure(measures.churn_rate_pct)
+active_customers = _measure(measures.active_customers)
+total_predicted_clv = _measure(measures.total_predicted_clv)
+avg_predicted_clv = _measure(measures.avg_predicted_clv)
+revenue_at_risk = _measure(measures.revenue_at_risk)
+
+
+# Reports
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_revenue(clean_lines(spark, data_dir))
+
+
+def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = clean_lines(spark, data_dir)
+    return reports.monthly_revenue_by_segment(tx, customers.customer_master(customers.customer_profile(tx)))
+
+
+def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_countries_by_revenue(clean_lines(spark, data_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_products_by_revenue(clean_lines(spark, data_dir))
+
+
+def segment_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_contribution(master(spark, data_dir))
+
+
+def recency_frequency_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.recency_frequency_grid(master(spark, data_dir))
+
+
+def clv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.clv_distribution(master(spark, data_dir))
+
+
+def churn_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_threshold_sweep(master(spark, data_dir))
+
+
+def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_customers_by_country(clean_lines(spark, data_dir))
+
+
+def approx_clv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_clv_percentiles(master(spark, data_dir))
