@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cleaning, customers, measures, reports, rfm
+from basketlens.operators import cleaning, customers, measures, quality, reports, rfm
 from basketlens.sources.raw import read_table
 
 
@@ -207,3 +207,44 @@ def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_clv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_clv_percentiles(master(spark, data_dir))
+
+
+# Profiling and validation
+
+
+def missing_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_customer_count(raw_lines(spark, data_dir))
+
+
+def cancelled_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cancelled_line_count(raw_lines(spark, data_dir))
+
+
+def invalid_amount_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_amount_count(raw_lines(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(raw_lines(spark, data_dir))
+
+
+def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.date_range(clean_lines(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_lines(spark, data_dir)
+    tx = cleaning.clean_transactions(raw)
+    return quality.table_profile(
+        {"raw": raw, "clean": tx, "master": customers.customer_master(customers.customer_profile(tx))}
+    )
+
+
+def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = clean_lines(spark, data_dir)
+    prof = customers.customer_profile(tx)
+    return quality.reconcile(tx, prof, customers.customer_master(prof))
+
+
+def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_load_audit(raw_lines(spark, data_dir), read_table(spark, data_dir, "workbook_files"))
