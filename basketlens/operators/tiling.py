@@ -16,6 +16,10 @@ partition, and the partition sizes turn local numbers into global positions:
 4. The tile follows from the global position i, the row count n and the
    tile count k: with q = n div k and r = n mod k, the first r tiles hold
    q + 1 rows and the rest q.
+
+Tiling within groups (for example one tiling per month) sorts by the group
+first; the counts are then kept per (partition, group), still a table bounded
+by the partition count plus the group count.
 """
 
 from __future__ import annotations
@@ -53,31 +57,68 @@ def exact_tiles(
     out: str,
     tiles: int = 5,
     partitions: int | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """``df`` with column ``out`` = the equal-count tile (1..tiles) of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key) for the result
-    to be deterministic. The returned frame is checkpointed and may be reused.
+    With ``by``, rows are tiled separately within each group of those columns.
+    ``order`` must be a total order within a group (end it with a unique key)
+    for the result to be deterministic. The returned frame is checkpointed and
+    may be reused.
     """
     shared_folder(df.sparkSession)
+    keys = [F.col(b).asc_nulls_last() for b in by] + list(order)
     staged = (
-        df.repartitionByRange(_partitions(df, partitions), *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(_partitions(df, partitions), *keys)
+        .sortWithinPartitions(*keys)
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
-    # One row per non-empty partition: bounded by the partition count, not the data.
-    sizes = {int(p): int(c) for p, c in staged.groupBy(part.alias("p")).count().collect()}
-    offsets, n = [], 0
-    for p in range(max(sizes) + 1 if sizes else 0):
-        offsets.append(n)
-        n += sizes.get(p, 0)
-    if n == 0:
-        return staged.withColumn(out, F.lit(None).cast("long")).drop(_POS)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + F.lit(1)).cast("int"))
-    pos = offset + F.col(_POS).bitwiseAND(F.lit(_LOCAL_MASK))
-    return staged.withColumn(out, tile_of_position(pos, n, tiles)).drop(_POS)
+    local = F.col(_POS).bitwiseAND(F.lit(_LOCAL_MASK))
+    # One row per (partition, group) present. Rows are sorted by group first,
+    # so each partition holds a contiguous run of groups: at most
+    # partitions + groups rows, whatever the data size.
+    sizes = staged.groupBy(part.alias("p"), *by).count().collect()
+    if not by:
+        per_part = {int(r["p"]): int(r["count"]) for r in sizes}
+        offsets, n = [], 0
+        for p in range(max(per_part) + 1 if per_part else 0):
+            offsets.append(n)
+            n += per_part.get(p, 0)
+        if n == 0:
+            return staged.withColumn(out, F.lit(None).cast("long")).drop(_POS)
+        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + F.lit(1)).cast("int"))
+        return staged.withColumn(out, tile_of_position(offset + local, n, tiles)).drop(_POS)
+
+    def group_key(row):
+        return tuple((row[b] is None, row[b]) for b in by)
+
+    rows = sorted(sizes, key=lambda r: (int(r["p"]), group_key(r)))
+    total, seen_before, in_part, lookup = {}, {}, {}, []
+    for r in rows:
+        g = group_key(r)
+        total[g] = total.get(g, 0) + int(r["count"])
+    for r in rows:
+        p, g, c = int(r["p"]), group_key(r), int(r["count"])
+        before_parts = seen_before.get(g, 0)
+        before_here = in_part.get(p, 0)
+        lookup.append((p, *[r[b] for b in by], before_parts - before_here, total[g]))
+        seen_before[g] = before_parts + c
+        in_part[p] = before_here + c
+    schema = ", ".join(["p long"] + [f"`{b}` {df.schema[b].dataType.simpleString()}" for b in by] + ["off long", "n long"])
+    table = df.sparkSession.createDataFrame(lookup, schema)
+    cond = [part == table["p"]] + [staged[b].eqNullSafe(table[b]) for b in by]
+    # The lookup table has at most partitions + groups rows.
+    joined = staged.join(F.broadcast(table), cond, "inner")
+    pos = local + F.col("off")
+    q = F.floor(F.col("n") / F.lit(tiles))
+    r = F.col("n") - q * F.lit(tiles)
+    big = r * (q + F.lit(1))
+    first = F.floor(pos / (q + F.lit(1))) + F.lit(1)
+    rest = r + F.floor(F.try_divide(pos - big, q)) + F.lit(1)
+    tile = F.when(pos < big, first).otherwise(rest).cast("long")
+    return joined.select(*[staged[c] for c in staged.columns if c != _POS], tile.alias(out))
 
 
 def approx_tiles(df: DataFrame, keys: dict[str, Column], tiles: int = 5, accuracy: int = 10000) -> DataFrame:

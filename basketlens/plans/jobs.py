@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cleaning, customers, measures, quality, reports, rfm
+from basketlens.operators import cleaning, cohorts, customers, measures, quality, reports, rfm
 from basketlens.sources.raw import read_table
 
 
@@ -248,3 +248,18 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_load_audit(raw_lines(spark, data_dir), read_table(spark, data_dir, "workbook_files"))
+
+
+# Behaviour over time
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(clean_lines(spark, data_dir))
+
+
+def customer_lifespan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.customer_lifespan_survival(master(spark, data_dir))
+
+
+def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.monthly_segment_history(clean_lines(spark, data_dir))
