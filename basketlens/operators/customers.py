@@ -263,3 +263,51 @@ SELECT Segment, COUNT(*) AS total_customers,
 FROM churn GROUP BY Segment ORDER BY churn_rate_pct DESC NULLS LAST, Segment ASC NULLS LAST"""
 
 CUSTOMER_MASTER_SQL = f"WITH {CUSTOMER_CTES}\nSELECT * FROM master"
+
+UPSERT_CUSTOMER_MASTER_SQL = f"""WITH {CUSTOMER_CTES},
+d AS (SELECT MAX(InvoiceDate) AS d FROM clean)
+SELECT m.*, d.d AS snapshot_at FROM master m, d
+UNION ALL
+SELECT CAST(CustomerID AS INTEGER) AS CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
+       RFM_Segment_Code, Segment, AOV, Monthly_Purchase_Rate, Predicted_CLV, Tenure_Days, Churn_Status, snapshot_at
+FROM customer_snapshot s WHERE NOT EXISTS (SELECT 1 FROM master m WHERE m.CustomerID = s.CustomerID)"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {CUSTOMER_CTES}
+SELECT s.Segment AS previous_segment, m.Segment AS current_segment,
+       s.Churn_Status AS previous_status, m.Churn_Status AS current_status,
+       CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(SUM(CAST(s.Monetary AS DECIMAL(18,4))) AS DOUBLE) AS previous_monetary,
+       CAST(SUM(CAST(m.Monetary AS DECIMAL(18,4))) AS DOUBLE) AS current_monetary
+FROM customer_snapshot s FULL OUTER JOIN master m ON s.CustomerID = m.CustomerID
+GROUP BY 1, 2, 3, 4"""
+
+
+def segment_migration(snapshot: DataFrame, master: DataFrame) -> DataFrame:
+    """Transitions between a stored earlier master and the current one.
+
+    One row per (previous segment, current segment, previous status, current
+    status) over the union of both tables' customers; a side where the
+    customer is absent gives NULLs. A full outer join on the customer key,
+    then one aggregation.
+    """
+    prev = snapshot.select(
+        F.col("CustomerID").cast("long").alias("CustomerID"),
+        F.col("Segment").alias("previous_segment"),
+        F.col("Churn_Status").alias("previous_status"),
+        F.col("Monetary").alias("previous_m"),
+    )
+    cur = master.select(
+        F.col("CustomerID").cast("long").alias("CustomerID"),
+        F.col("Segment").alias("current_segment"),
+        F.col("Churn_Status").alias("current_status"),
+        F.col("Monetary").alias("current_m"),
+    )
+    return (
+        prev.join(cur, "CustomerID", "full")
+        .groupBy("previous_segment", "current_segment", "previous_status", "current_status")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            money_sum("previous_m").alias("previous_monetary"),
+            money_sum("current_m").alias("current_monetary"),
+        )
+    )

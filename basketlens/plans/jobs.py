@@ -9,9 +9,14 @@ write below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, cohorts, customers, measures, quality, reports, rfm
+from basketlens.plans import refresh
+from basketlens.session import run_folder
+from basketlens.sources.raw import load_raw_lines as _load_raw_lines
 from basketlens.sources.raw import read_table
+from basketlens.sources.tables import save_table
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +126,9 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines from the raw table (without storing them)."""
-    return clean_lines(spark, data_dir)
+    """Clean lines from the raw table, stored as the table ``clean_transactions``."""
+    save_table(clean_lines(spark, data_dir), "clean_transactions", mode="overwrite")
+    return spark.table("clean_transactions")
 
 
 # Dashboard measures
@@ -263,3 +269,38 @@ def customer_lifespan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.monthly_segment_history(clean_lines(spark, data_dir))
+
+
+# Storage, export and the whole job
+
+
+def load_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines read with the declared schema and stored as ``raw_transactions``."""
+    return _load_raw_lines(spark, f"{data_dir}/invoice_lines.parquet", table="raw_transactions")
+
+
+def save_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.save_stage_tables(raw_lines(spark, data_dir), mode="overwrite")
+
+
+def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = clean_lines(spark, data_dir)
+    master_table = customers.customer_master(customers.customer_profile(tx))
+    return refresh.export_dashboard_csv(master_table, tx, run_folder(spark, "export_dashboard_csv"))
+
+
+def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.run_full_refresh(raw_lines(spark, data_dir), output_dir=run_folder(spark, "run_full_refresh"))
+
+
+def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the earlier master snapshot, then merge the master computed from the raw lines into it."""
+    save_table(read_table(spark, data_dir, "customer_snapshot"), "stored_customer_master", mode="overwrite")
+    tx = clean_lines(spark, data_dir)
+    fresh = customers.customer_master(customers.customer_profile(tx))
+    as_of = tx.agg(F.max("InvoiceDate")).first()[0]
+    return refresh.upsert_customer_master("stored_customer_master", fresh, as_of)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.segment_migration(read_table(spark, data_dir, "customer_snapshot"), master(spark, data_dir))
