@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, cohorts, customers, measures, quality, reports, rfm
 from basketlens.plans import refresh
+from basketlens.streaming import lines
 from basketlens.session import run_folder
 from basketlens.sources.raw import load_raw_lines as _load_raw_lines
 from basketlens.sources.raw import read_table
@@ -304,3 +305,43 @@ def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_migration(read_table(spark, data_dir, "customer_snapshot"), master(spark, data_dir))
+
+
+# Streams: each job drains the lines available now and returns the sink's result.
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The file stream source lists a folder or a glob; a glob that matches
+    # only the stored table lets a single Parquet file (or a folder of them) stream.
+    path = f"{data_dir}/invoice_lines.parquet"
+    return lines.raw_line_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
+def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_clean_lines")
+    _drain(lines.start_clean_lines(_line_stream(spark, data_dir), f"{folder}/sink", f"{folder}/checkpoint"))
+    return lines.read_clean_lines(spark, f"{folder}/sink")
+
+
+def stream_rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_rfm_base")
+    _drain(lines.start_rfm_state(_line_stream(spark, data_dir), f"{folder}/changelog", f"{folder}/checkpoint"))
+    return lines.read_rfm_base(spark, f"{folder}/changelog")
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_monthly_revenue")
+    _drain(lines.start_monthly_state(_line_stream(spark, data_dir), f"{folder}/changelog", f"{folder}/checkpoint"))
+    return lines.read_monthly_revenue(spark, f"{folder}/changelog")
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_quality_counts")
+    _drain(lines.start_quality_counts(_line_stream(spark, data_dir), f"{folder}/changelog", f"{folder}/checkpoint"))
+    return lines.read_quality_counts(spark, f"{folder}/changelog")
