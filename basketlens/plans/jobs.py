@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning, cohorts, customers, measures, quality, reports, rfm
-from basketlens.plans import refresh
+from basketlens.plans import incremental, refresh
 from basketlens.streaming import lines
 from basketlens.session import run_folder
 from basketlens.sources.raw import load_raw_lines as _load_raw_lines
@@ -345,3 +345,15 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_quality_counts")
     _drain(lines.start_quality_counts(_line_stream(spark, data_dir), f"{folder}/changelog", f"{folder}/checkpoint"))
     return lines.read_quality_counts(spark, f"{folder}/changelog")
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered workbooks in three runs (first arrival, midway, all) and return the clean table."""
+    state = run_folder(spark, "incremental_ingest")
+    raw = raw_lines(spark, data_dir)
+    manifest = read_table(spark, data_dir, "workbook_files")
+    first, last = manifest.agg(F.min("received_at"), F.max("received_at")).first()
+    cuts = [first, first + (last - first) / 2, None] if first is not None else [None]
+    for cut in cuts:
+        incremental.ingest_run(raw, manifest, state, cut)
+    return incremental.loaded_clean_lines(spark, state)
