@@ -2,8 +2,9 @@
 
 Summing doubles depends on the order the values arrive in, which changes with
 partitioning and can flip a tile boundary or a cent. Amounts are therefore
-summed as fixed-point decimals (four places, exact for prices in pence) and
-only the total is turned back into a double.
+summed as whole ten-thousandths of a pound in a long (exact for prices in
+pence, and a plain integer sum inside hash aggregation), and only the total
+is turned back into a double: the correctly rounded value of the exact sum.
 """
 
 from __future__ import annotations
@@ -11,16 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_DECIMAL = "decimal(18,4)"
+MONEY_SCALE = 10000
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def money_units(c: Column | str) -> Column:
+    """A money amount as a long count of ten-thousandths, rounded half away from zero."""
+    x = _col(c) * F.lit(float(MONEY_SCALE))
+    return F.when(x >= F.lit(0.0), F.floor(x + F.lit(0.5))).otherwise(-F.floor(-x + F.lit(0.5)))
+
+
+def units_to_money(c: Column | str) -> Column:
+    """A long count of ten-thousandths back to a money amount as a double."""
+    return _col(c).cast("double") / F.lit(float(MONEY_SCALE))
+
+
 def money_sum(c: Column | str) -> Column:
     """Exact, order-independent sum of a money column, as a double; NULL over no values."""
-    return F.sum(_col(c).cast(MONEY_DECIMAL)).cast("double")
+    return units_to_money(F.sum(money_units(c)))
 
 
 def money_mean(c: Column | str) -> Column:

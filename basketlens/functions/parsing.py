@@ -48,21 +48,36 @@ def parse_int(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """Parse text to a finite double; NULL for non-numbers and for overflow to infinity."""
+    """Parse text to a finite double; NULL for non-numbers and for overflow to infinity.
+
+    ``nullif`` evaluates its argument once, so the text is scanned once.
+    """
     x = number_text(c).try_cast("double")
-    return F.when(F.abs(x) != F.lit(_INF), x)
+    return F.nullif(F.nullif(x, F.lit(_INF)), F.lit(-_INF))
 
 
-def serial_to_timestamp(c: Column | str) -> Column:
-    """Fractional days since 1899-12-30 to a timestamp without time zone.
+def days_to_timestamp(days: Column | str) -> Column:
+    """Fractional days since 1899-12-30 (already a double) to a timestamp without time zone.
 
-    Rounded to the nearest whole second, halves away from zero. Values outside
-    0 to 2958465 days, and text that is not a number, give NULL.
+    Rounded to the nearest whole second, halves away from zero; values
+    outside 0 to 2958465 days give NULL. Pass a column that is already
+    parsed: the value is read several times.
     """
-    days = parse_double(c)
-    seconds = F.round(days * F.lit(float(SECONDS_PER_DAY)), 0).cast("long")
+    d = _col(days)
+    x = d * F.lit(float(SECONDS_PER_DAY))
+    whole = F.floor(x)
+    seconds = whole + F.when(x - whole >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
     epoch = F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
     return F.when(
-        (days >= F.lit(0.0)) & (days <= F.lit(float(MAX_SERIAL_DAY))),
+        (d >= F.lit(0.0)) & (d <= F.lit(float(MAX_SERIAL_DAY))),
         F.timestamp_add("SECOND", seconds, epoch),
     )
+
+
+def serial_to_timestamp(c: Column | str) -> Column:
+    """Serial-day text to a timestamp without time zone (see :func:`days_to_timestamp`).
+
+    Inside one expression the text is parsed for each use; frames should
+    parse once with :func:`parse_double` and then call :func:`days_to_timestamp`.
+    """
+    return days_to_timestamp(parse_double(c))

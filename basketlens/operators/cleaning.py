@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.parsing import NUMBER_PATTERN, parse_double, parse_int, serial_to_timestamp
+from basketlens.functions.parsing import NUMBER_PATTERN, days_to_timestamp, parse_double, parse_int
 from basketlens.schemas import WORKBOOK_COLUMNS
 
 CANCELLATION_PREFIX = "C"
@@ -24,6 +24,26 @@ CANCELLATION_PREFIX = "C"
 REJECT_REASONS = ("missing_customer", "missing_invoice", "cancelled", "bad_quantity", "bad_price")
 
 
+# Every raw number parsed once, as extra columns of the raw lines.
+_QTY, _PRICE, _CUST, _DAYS = "__qty", "__price", "__cust", "__days"
+
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines plus each number column parsed once.
+
+    Parsing is a regular-expression scan of the text. Keeping it in its own
+    projection lets every later test and column read the parsed value
+    instead of scanning the text again.
+    """
+    return raw.select(
+        "*",
+        parse_int("Quantity").alias(_QTY),
+        parse_double("UnitPrice").alias(_PRICE),
+        parse_int("CustomerID").alias(_CUST),
+        parse_double("InvoiceDate").alias(_DAYS),
+    )
+
+
 def cast_transactions(raw: DataFrame) -> DataFrame:
     """Quantity and CustomerID as int, UnitPrice as double; unparseable text becomes NULL.
 
@@ -43,59 +63,72 @@ def cast_transactions(raw: DataFrame) -> DataFrame:
 
 def convert_serial_dates(raw: DataFrame, column: str = "InvoiceDate") -> DataFrame:
     """The eight workbook columns with ``column`` turned from serial days into a timestamp."""
-    return raw.select(
-        *[serial_to_timestamp(c).alias(c) if c == column else F.col(c) for c in WORKBOOK_COLUMNS]
+    parsed = raw.select(*WORKBOOK_COLUMNS, parse_double(column).alias(_DAYS))
+    return parsed.select(
+        *[days_to_timestamp(_DAYS).alias(c) if c == column else F.col(c) for c in WORKBOOK_COLUMNS]
     )
 
 
-def _checks():
-    """Each validity test as a boolean column that is never NULL."""
+def checks() -> dict[str, Column]:
+    """Each validity test over :func:`typed_lines` as a boolean that is never NULL."""
     cust = F.col("CustomerID")
     inv = F.col("InvoiceNo")
-    qty = parse_int("Quantity")
-    price = parse_double("UnitPrice")
     return {
         "missing_customer": cust.isNull() | (cust == F.lit("")),
         "missing_invoice": inv.isNull(),
         "cancelled": F.coalesce(inv.startswith(CANCELLATION_PREFIX), F.lit(False)),
-        "bad_quantity": F.coalesce(qty <= F.lit(0), F.lit(True)),
-        "bad_price": F.coalesce(price <= F.lit(0.0), F.lit(True)),
+        "bad_quantity": F.coalesce(F.col(_QTY) <= F.lit(0), F.lit(True)),
+        "bad_price": F.coalesce(F.col(_PRICE) <= F.lit(0.0), F.lit(True)),
     }
 
 
 def valid_line() -> Column:
-    """True for a raw line that passes all four cleaning tests."""
-    checks = _checks()
-    failed = checks["missing_customer"]
+    """True for a line of :func:`typed_lines` that passes all four cleaning tests."""
+    c = checks()
+    failed = c["missing_customer"]
     for name in REJECT_REASONS[1:]:
-        failed = failed | checks[name]
+        failed = failed | c[name]
     return ~failed
 
 
+def invalid_amount() -> Column:
+    """Parsed quantity <= 0 or parsed price <= 0 on :func:`typed_lines`; unparseable alone does not count."""
+    return F.coalesce(F.col(_QTY) <= F.lit(0), F.lit(False)) | F.coalesce(F.col(_PRICE) <= F.lit(0.0), F.lit(False))
+
+
+def line_total() -> Column:
+    """Quantity x UnitPrice of a line of :func:`typed_lines`, unrounded."""
+    return F.col(_QTY).cast("double") * F.col(_PRICE)
+
+
 def filter_valid_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that pass cleaning, as delivered (eight workbook columns, repeats kept)."""
-    return raw.where(valid_line()).select(*WORKBOOK_COLUMNS)
+    return typed_lines(raw).where(valid_line()).select(*WORKBOOK_COLUMNS)
 
 
 def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed clean line table: valid lines, typed, dated, with TotalPrice.
 
     TotalPrice is Quantity x UnitPrice, unrounded. Columns listed in ``keep``
-    (such as ``source_file``) are carried after TotalPrice.
+    (such as ``source_file``) are carried after TotalPrice. The text tests
+    (customer present, not a cancellation) reach the Parquet reader as pushed
+    filters.
     """
-    qty = parse_int("Quantity")
-    price = parse_double("UnitPrice")
-    return raw.where(valid_line()).select(
-        "InvoiceNo",
-        "StockCode",
-        "Description",
-        qty.alias("Quantity"),
-        serial_to_timestamp("InvoiceDate").alias("InvoiceDate"),
-        price.alias("UnitPrice"),
-        parse_int("CustomerID").alias("CustomerID"),
-        "Country",
-        (qty.cast("double") * price).alias("TotalPrice"),
-        *keep,
+    return (
+        typed_lines(raw)
+        .where(valid_line())
+        .select(
+            "InvoiceNo",
+            "StockCode",
+            "Description",
+            F.col(_QTY).alias("Quantity"),
+            days_to_timestamp(_DAYS).alias("InvoiceDate"),
+            F.col(_PRICE).alias("UnitPrice"),
+            F.col(_CUST).alias("CustomerID"),
+            "Country",
+            line_total().alias("TotalPrice"),
+            *keep,
+        )
     )
 
 
@@ -105,12 +138,16 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     The reasons array is never empty, and rejected plus clean lines add up to
     all raw lines.
     """
-    checks = _checks()
+    c = checks()
     reasons = F.filter(
-        F.array(*[F.when(checks[r], F.lit(r)) for r in REJECT_REASONS]),
+        F.array(*[F.when(c[r], F.lit(r)) for r in REJECT_REASONS]),
         lambda x: x.isNotNull(),
     )
-    return raw.where(~valid_line()).select(*WORKBOOK_COLUMNS, "source_file", reasons.alias("reasons"))
+    return (
+        typed_lines(raw)
+        .where(~valid_line())
+        .select(*WORKBOOK_COLUMNS, "source_file", reasons.alias("reasons"))
+    )
 
 
 # Reference SQL (DuckDB) over the raw table ``invoice_lines``. The number rule

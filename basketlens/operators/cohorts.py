@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.money import MONEY_DECIMAL
+from basketlens.functions.money import money_units, units_to_money
 from basketlens.functions.segments import segment_case_sql, segment_label
 from basketlens.operators.cleaning import CLEAN_CTE
 from basketlens.operators.customers import CUSTOMER_CTES, churn_flag
@@ -89,7 +89,7 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
         "CustomerID", "InvoiceNo", "InvoiceDate", "TotalPrice", invoice_month().alias("month")
     )
     spend = dated.groupBy("CustomerID", "month").agg(
-        F.sum(F.col("TotalPrice").cast(MONEY_DECIMAL)).alias("spend"), F.max("InvoiceDate").alias("last")
+        F.sum(money_units("TotalPrice")).alias("spend"), F.max("InvoiceDate").alias("last")
     )
     # An invoice counts from the month of its first dated line.
     new_invoices = (
@@ -125,7 +125,7 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
         "CustomerID",
         "month",
         F.sum(F.coalesce("new_invoices", F.lit(0))).over(upto).cast("long").alias("Frequency"),
-        F.sum("spend").over(upto).cast("double").alias("Monetary"),
+        units_to_money(F.sum("spend").over(upto)).alias("Monetary"),
         F.max("last").over(upto).alias("LastPurchase"),
     )
     # Reference date per month: the latest line before the cutoff. One row per month.

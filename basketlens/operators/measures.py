@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.money import MONEY_DECIMAL, percent
+from basketlens.functions.money import money_units, percent, units_to_money
 from basketlens.operators.customers import CUSTOMER_CTES
 
 LINE_MEASURES = ("total_revenue", "total_orders", "avg_order_value")
@@ -54,14 +54,14 @@ _MASTER_VALUES = ("CustomerID", "Churn_Status", "Predicted_CLV", "Monetary")
 
 
 def _money(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast(MONEY_DECIMAL)
+    return money_units(c)
 
 
 def _line_aggregates(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Line measures per group from (group, customer, invoice, revenue) rows."""
     grouped = lines.groupBy(*keys) if keys else lines
     return grouped.agg(
-        F.sum("revenue").cast("double").alias("total_revenue"),
+        units_to_money(F.sum("revenue")).alias("total_revenue"),
         F.count_distinct("InvoiceNo").alias("total_orders"),
     )
 
@@ -73,9 +73,9 @@ def _customer_aggregates(bridge: DataFrame, keys: list[str]) -> DataFrame:
     return grouped.agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(churned).alias("churned_customers"),
-        F.sum(_money("Predicted_CLV")).cast("double").alias("total_predicted_clv"),
+        units_to_money(F.sum(_money("Predicted_CLV"))).alias("total_predicted_clv"),
         F.count("Predicted_CLV").alias("_clv_n"),
-        F.sum(F.when(churned, _money("Monetary"))).cast("double").alias("revenue_at_risk"),
+        units_to_money(F.sum(F.when(churned, _money("Monetary")))).alias("revenue_at_risk"),
     )
 
 

@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.money import MONEY_DECIMAL
-from basketlens.functions.parsing import parse_double, parse_int, serial_to_timestamp
+from basketlens.functions.money import money_units, units_to_money
+from basketlens.functions.parsing import days_to_timestamp
 from basketlens.operators.cleaning import (
     CANCELLATION_PREFIX,
     CLEAN_CTE,
     VALID_LINE_SQL,
     _date_sql,
     _double_sql,
+    _DAYS,
     _int_sql,
+    invalid_amount,
+    line_total,
+    typed_lines,
     valid_line,
 )
 from basketlens.schemas import CLEAN_SCHEMA, MASTER_SCHEMA, RAW_LINE_SCHEMA
@@ -36,13 +40,6 @@ def cancelled() -> Column:
     return F.coalesce(F.col("InvoiceNo").startswith(CANCELLATION_PREFIX), F.lit(False))
 
 
-def invalid_amount() -> Column:
-    """Parsed quantity <= 0 or parsed price <= 0; an unparseable value alone does not count."""
-    return F.coalesce(parse_int("Quantity") <= F.lit(0), F.lit(False)) | F.coalesce(
-        parse_double("UnitPrice") <= F.lit(0.0), F.lit(False)
-    )
-
-
 def missing_customer_count(raw: DataFrame) -> DataFrame:
     """One row: raw lines with no customer."""
     return raw.agg(F.count_if(missing_customer()).alias("missing_customerid"))
@@ -55,7 +52,7 @@ def cancelled_line_count(raw: DataFrame) -> DataFrame:
 
 def invalid_amount_count(raw: DataFrame) -> DataFrame:
     """One row: raw lines with a zero or negative quantity or price."""
-    return raw.agg(F.count_if(invalid_amount()).alias("invalid_amount_lines"))
+    return typed_lines(raw).agg(F.count_if(invalid_amount()).alias("invalid_amount_lines"))
 
 
 QUALITY_CHECKS = ("raw_lines", "missing_customer", "cancelled", "invalid_amount", "clean_lines")
@@ -66,7 +63,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
     The checks overlap, so the shares need not add up.
     """
-    counts = raw.agg(
+    counts = typed_lines(raw).agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(missing_customer()).alias("missing_customer"),
         F.count_if(cancelled()).alias("cancelled"),
@@ -128,24 +125,24 @@ def reconcile(tx: DataFrame, profile: DataFrame, master: DataFrame) -> DataFrame
     of 1e-6; a failing check is reported, not corrected.
     """
     def money(c: str) -> Column:
-        return F.col(c).cast(MONEY_DECIMAL)
+        return money_units(c)
 
     active = F.col("Churn_Status") == F.lit("Active")
     churned = F.col("Churn_Status") == F.lit("Churned")
-    zero = F.lit(0).cast(MONEY_DECIMAL)
+    zero = F.lit(0).cast("long")
     m = master.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("CustomerID").alias("ids"),
         F.count_if(active | churned).alias("status_rows"),
-        F.coalesce(F.sum(money("Monetary")), zero).alias("monetary"),
-        (
+        units_to_money(F.coalesce(F.sum(money("Monetary")), zero)).alias("monetary"),
+        units_to_money(
             F.coalesce(F.sum(F.when(active, money("Monetary"))), zero)
             + F.coalesce(F.sum(F.when(churned, money("Monetary"))), zero)
         ).alias("status_monetary"),
     )
     rfm_rows = profile.agg(F.count(F.lit(1))).scalar()
     segment_rows = master.groupBy("Segment").count().agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    line_revenue = tx.agg(F.coalesce(F.sum(money("TotalPrice")), zero)).scalar()
+    line_revenue = tx.agg(units_to_money(F.coalesce(F.sum(money("TotalPrice")), zero))).scalar()
     pairs = {
         "rfm_vs_master_customers": (rfm_rows, F.col("rows")),
         "master_unique_customers": (F.col("ids"), F.col("rows")),
@@ -169,18 +166,16 @@ def file_load_audit(raw: DataFrame, files: DataFrame) -> DataFrame:
     partition), then joined to the file list, which has one row per file.
     """
     valid = valid_line()
-    qty = parse_int("Quantity")
-    price = parse_double("UnitPrice")
 
     def when_valid(c: Column) -> Column:
         return F.when(valid, c)
 
-    per_file = raw.groupBy("source_file").agg(
+    per_file = typed_lines(raw).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(valid).alias("clean_lines"),
-        F.min(when_valid(serial_to_timestamp("InvoiceDate"))).alias("first_invoice"),
-        F.max(when_valid(serial_to_timestamp("InvoiceDate"))).alias("last_invoice"),
-        F.sum(when_valid((qty.cast("double") * price).cast(MONEY_DECIMAL))).cast("double").alias("revenue"),
+        F.min(when_valid(days_to_timestamp(_DAYS))).alias("first_invoice"),
+        F.max(when_valid(days_to_timestamp(_DAYS))).alias("last_invoice"),
+        units_to_money(F.sum(when_valid(money_units(line_total())))).alias("revenue"),
     )
     listed = files.select("source_file", "received_at", F.lit(True).alias("listed"))
     return listed.join(per_file, "source_file", "full").select(

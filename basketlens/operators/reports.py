@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.money import MONEY_DECIMAL, money_sum, percent
+from basketlens.functions.money import money_sum, money_units, percent, units_to_money
 from basketlens.operators.cleaning import CLEAN_CTE
 from basketlens.operators.customers import CUSTOMER_CTES
 
@@ -24,7 +24,7 @@ CLV_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def _money(c: str) -> Column:
-    return F.col(c).cast(MONEY_DECIMAL)
+    return money_units(c)
 
 
 def invoice_month(c: str = "InvoiceDate") -> Column:
@@ -39,7 +39,7 @@ def monthly_revenue(tx: DataFrame) -> DataFrame:
     )
     per_invoice = dated.groupBy("month", "InvoiceNo", "CustomerID").agg(F.sum("amount").alias("amount"))
     return per_invoice.groupBy("month").agg(
-        F.sum("amount").cast("double").alias("revenue"),
+        units_to_money(F.sum("amount")).alias("revenue"),
         F.count_distinct("InvoiceNo").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),
     )
@@ -57,7 +57,7 @@ def monthly_revenue_by_segment(tx: DataFrame, master: DataFrame) -> DataFrame:
         per_customer.join(segments, "CustomerID", "left")
         .groupBy("month", "Segment")
         .agg(
-            F.sum("amount").cast("double").alias("revenue"),
+            units_to_money(F.sum("amount")).alias("revenue"),
             F.count("CustomerID").alias("customers"),
         )
     )
@@ -73,7 +73,7 @@ def top_by_revenue(tx: DataFrame, by: Sequence[str], n: int = 10, with_quantity:
     if with_quantity:
         aggs.append(F.sum("Quantity").cast("long").alias("quantity"))
     grouped = tx.groupBy(*by).agg(*aggs)
-    total = grouped.agg(F.sum("amount").cast("double")).scalar()
+    total = grouped.agg(units_to_money(F.sum("amount"))).scalar()
     order = [F.col("amount").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by]]
     top = grouped.orderBy(*order).limit(n)
     extra = ["quantity"] if with_quantity else []
@@ -81,9 +81,9 @@ def top_by_revenue(tx: DataFrame, by: Sequence[str], n: int = 10, with_quantity:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         *by,
-        F.col("amount").cast("double").alias("revenue"),
+        units_to_money("amount").alias("revenue"),
         *extra,
-        F.try_divide(F.col("amount").cast("double"), total).alias("share"),
+        F.try_divide(units_to_money("amount"), total).alias("share"),
     )
 
 
@@ -102,23 +102,21 @@ def segment_contribution(master: DataFrame) -> DataFrame:
     churned = F.col("Churn_Status") == F.lit("Churned")
     grouped = master.groupBy("Segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.coalesce(F.sum(_money("Monetary")), F.lit(0).cast(MONEY_DECIMAL)).alias("revenue"),
-        F.coalesce(F.sum(F.when(churned, _money("Monetary"))), F.lit(0).cast(MONEY_DECIMAL)).alias(
-            "churned_revenue"
-        ),
+        F.coalesce(F.sum(_money("Monetary")), F.lit(0).cast("long")).alias("revenue"),
+        F.coalesce(F.sum(F.when(churned, _money("Monetary"))), F.lit(0).cast("long")).alias("churned_revenue"),
     )
     # Windows over the grouped rows: one per segment label, at most nine.
     everything = Window.partitionBy()
     all_customers = F.sum("customers").over(everything).cast("double")
-    all_revenue = F.sum("revenue").over(everything).cast("double")
+    all_revenue = units_to_money(F.sum("revenue").over(everything))
     return grouped.select(
         "Segment",
         "customers",
         F.try_divide(F.col("customers").cast("double"), all_customers).alias("customer_share"),
-        F.col("revenue").cast("double").alias("revenue"),
-        F.try_divide(F.col("revenue").cast("double"), all_revenue).alias("revenue_share"),
-        F.col("churned_revenue").cast("double").alias("churned_revenue"),
-        F.try_divide(F.col("churned_revenue").cast("double"), all_revenue).alias("churned_revenue_share"),
+        units_to_money("revenue").alias("revenue"),
+        F.try_divide(units_to_money("revenue"), all_revenue).alias("revenue_share"),
+        units_to_money("churned_revenue").alias("churned_revenue"),
+        F.try_divide(units_to_money("churned_revenue"), all_revenue).alias("churned_revenue_share"),
         F.rank().over(Window.orderBy(F.col("churned_revenue").desc())).cast("int").alias("churned_revenue_rank"),
     )
 

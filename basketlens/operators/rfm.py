@@ -14,6 +14,7 @@ customers are joined by id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +96,11 @@ def score_activity(activity: DataFrame, tiles: int = 5, partitions: int | None =
     cid = F.col("CustomerID").asc_nulls_last()
     orders = dict(score_orders())
     orders["R_Score"] = [F.to_date("LastPurchase").asc_nulls_last(), cid]
-    scored = activity
+    # Range sampling and the first sort both read the aggregate: compute it once.
+    scored = kept = activity.persist(StorageLevel.MEMORY_AND_DISK)
     for out, order in orders.items():
         scored = exact_tiles(scored, order, out, tiles, partitions)
+    kept.unpersist()
     return with_recency(scored)
 
 

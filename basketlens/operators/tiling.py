@@ -24,6 +24,7 @@ by the partition count plus the group count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +69,15 @@ def exact_tiles(
     """
     shared_folder(df.sparkSession)
     keys = [F.col(b).asc_nulls_last() for b in by] + list(order)
-    staged = (
+    sorted_rows = (
         df.repartitionByRange(_partitions(df, partitions), *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The checkpoint write reads the persisted rows instead of sorting again.
+    staged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND(F.lit(_LOCAL_MASK))
     # One row per (partition, group) present. Rows are sorted by group first,

@@ -24,9 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.functions.money import MONEY_DECIMAL
+from basketlens.functions.money import money_units, units_to_money
 from basketlens.operators import quality
-from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions, valid_line
+from basketlens.operators.cleaning import (
+    CLEAN_TRANSACTIONS_SQL,
+    clean_transactions,
+    invalid_amount,
+    typed_lines,
+    valid_line,
+)
 from basketlens.operators.reports import invoice_month
 from basketlens.operators.rfm import days_between
 from basketlens.schemas import RAW_LINE_SCHEMA
@@ -94,7 +100,7 @@ def start_rfm_state(raw: DataFrame, changelog: str, checkpoint: str, once: bool
     """Keep spend and last purchase per (customer, invoice) up to date as lines arrive."""
     tx = clean_transactions(raw)
     state = tx.groupBy("CustomerID", "InvoiceNo").agg(
-        F.sum(F.col("TotalPrice").cast(MONEY_DECIMAL)).alias("amount"),
+        F.sum(money_units("TotalPrice")).alias("amount"),
         F.max("InvoiceDate").alias("last"),
     )
     writer = state.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
@@ -107,7 +113,7 @@ def read_rfm_base(spark: SparkSession, changelog: str) -> DataFrame:
     per_customer = invoices.groupBy("CustomerID").agg(
         F.max("last").alias("last"),
         F.count(F.lit(1)).alias("Frequency"),
-        F.sum("amount").cast("double").alias("Monetary"),
+        units_to_money(F.sum("amount")).alias("Monetary"),
     )
     ref = per_customer.agg(F.max("last")).scalar()
     return per_customer.select(
@@ -122,7 +128,7 @@ def start_monthly_state(raw: DataFrame, changelog: str, checkpoint: str, once: b
     """Keep revenue per (invoice month, invoice, customer); late lines land in their invoice month."""
     tx = clean_transactions(raw).where(F.col("InvoiceDate").isNotNull())
     state = tx.groupBy(invoice_month().alias("month"), "InvoiceNo", "CustomerID").agg(
-        F.sum(F.col("TotalPrice").cast(MONEY_DECIMAL)).alias("amount")
+        F.sum(money_units("TotalPrice")).alias("amount")
     )
     writer = state.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
     return _start(writer, checkpoint, once)
@@ -132,7 +138,7 @@ def read_monthly_revenue(spark: SparkSession, changelog: str) -> DataFrame:
     """monthly_revenue over every line seen so far, from :func:`start_monthly_state`'s changelog."""
     rows = latest_rows(spark, changelog, ["month", "InvoiceNo", "CustomerID"], ["amount"])
     return rows.groupBy("month").agg(
-        F.sum("amount").cast("double").alias("revenue"),
+        units_to_money(F.sum("amount")).alias("revenue"),
         F.count_distinct("InvoiceNo").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),
     )
@@ -143,11 +149,11 @@ def read_monthly_revenue(spark: SparkSession, changelog: str) -> DataFrame:
 
 def start_quality_counts(raw: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep running counts of lines, missing customers, cancellations, bad amounts and clean lines."""
-    counts = raw.agg(
+    counts = typed_lines(raw).agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(quality.missing_customer()).alias("missing_customer"),
         F.count_if(quality.cancelled()).alias("cancelled"),
-        F.count_if(quality.invalid_amount()).alias("invalid_amount"),
+        F.count_if(invalid_amount()).alias("invalid_amount"),
         F.count_if(valid_line()).alias("clean_lines"),
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
