@@ -31,17 +31,22 @@ _QTY, _PRICE, _CUST, _DAYS = "__qty", "__price", "__cust", "__days"
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Raw lines plus each number column parsed once.
 
-    Parsing is a regular-expression scan of the text. Keeping it in its own
-    projection lets every later test and column read the parsed value
-    instead of scanning the text again.
+    Parsing is a regular-expression scan of the text, and the date
+    conversion reads the parsed value several times. The parsed values come
+    out of a one-row generator (``inline`` of a one-element array): the
+    optimizer keeps filters on generated columns above the generator, so a
+    later test such as ``InvoiceDate IS NOT NULL`` reads the parsed value
+    instead of being pushed below it with the parse copied in once per
+    reference. Tests on the raw text (customer present, not a cancellation)
+    still reach the Parquet reader.
     """
-    return raw.select(
-        "*",
+    parsed = F.struct(
         parse_int("Quantity").alias(_QTY),
         parse_double("UnitPrice").alias(_PRICE),
         parse_int("CustomerID").alias(_CUST),
         parse_double("InvoiceDate").alias(_DAYS),
     )
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def cast_transactions(raw: DataFrame) -> DataFrame:
