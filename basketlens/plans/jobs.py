@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, cohorts, customers, measures, quality, reports, rfm
+from basketlens.operators import cleaning, cohorts, customers, measures, models, quality, reports, rfm
 from basketlens.plans import incremental, refresh
 from basketlens.streaming import lines
 from basketlens.session import run_folder
@@ -357,3 +357,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for cut in cuts:
         incremental.ingest_run(raw, manifest, state, cut)
     return incremental.loaded_clean_lines(spark, state)
+
+
+def churn_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_probability_model(clean_lines(spark, data_dir))
