@@ -92,12 +92,23 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(counted.get["rows"])
 
 
+# Stands in for a quoted empty field while reading, so it stays apart from NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by :func:`export_csv` with its declared schema."""
-    return (
-        spark.read.schema(schema)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
-        .option("multiLine", "true")
-        .option("emptyValue", "")
-        .csv(path)
+    """Read back a folder written by :func:`export_csv` with its declared schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) is the empty string.
+    """
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    raw = spark.read.schema(schema).options(**options).option("multiLine", "true").option("emptyValue", _EMPTY_MARK)
+    df = raw.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in schema.fields
+        ]
     )

@@ -9,9 +9,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_master_plan_has_no_single_partition_window_or_python(spark):
+def test_master_plan_has_no_window_or_python(spark):
+    # Tiles come from range-partitioned sorts, not from a window over all customers.
     plan = _plan(jobs.customer_master(spark, f"{data_root()}/sf0.001"))
-    assert "SinglePartition" not in plan
+    assert "Window" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -26,3 +27,12 @@ def test_line_scan_reads_only_needed_columns(spark):
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan" in line or "ReadSchema" in line]
     assert scan and all("Description" not in s and "StockCode" not in s for s in scan)
+
+
+def test_tiling_never_uses_a_window(spark):
+    from pyspark.sql import functions as F
+
+    from basketlens.operators.tiling import exact_tiles
+
+    df = spark.range(100).select(F.col("id").alias("k"))
+    assert "Window" not in _plan(exact_tiles(df, [F.col("k")], "t"))

@@ -43,6 +43,7 @@ def test_csv_round_trip_keeps_commas_quotes_spaces_and_nulls(spark, scratch):
     assert sorted(back.collect(), key=repr) == sorted(tx.collect(), key=repr)
     text = "".join(open(p).read() for p in __import__("glob").glob(f"{scratch}/clean/*.csv"))
     assert '"  MUG, ""BLUE""  "' in text
+    assert text.startswith("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,TotalPrice")
     assert "2011-02-12 12:00:00" in text
 
 
