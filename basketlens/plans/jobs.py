@@ -361,3 +361,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.churn_probability_model(clean_lines(spark, data_dir))
+
+
+def probabilistic_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.probabilistic_clv(clean_lines(spark, data_dir))

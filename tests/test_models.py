@@ -41,3 +41,38 @@ def test_equal_histories_get_equal_probabilities(spark):
     tx = cleaning.clean_transactions(raw_frame(spark, RAW + twins))
     out = {r["CustomerID"]: r["churn_probability"] for r in models.churn_probability_model(tx).collect()}
     assert abs(out[8] - out[9]) < 1e-12
+
+
+def test_probabilistic_clv_beats_naive_forecasts_on_held_out_months(spark):
+    data = f"{data_root()}/sf0.01"
+    tx = cleaning.clean_transactions(read_table(spark, data, "invoice_lines"))
+    end = tx.agg(F.max("InvoiceDate")).first()[0]
+    cutoff = end - datetime.timedelta(days=180)
+    fitted = models.probabilistic_clv(tx, horizon_days=180, reference=cutoff)
+    actual = (
+        tx.where((F.col("InvoiceDate") > F.lit(cutoff)) & F.col("CustomerID").isNotNull())
+        .groupBy("CustomerID")
+        .agg(F.count_distinct("InvoiceNo").alias("later"))
+    )
+    rows = fitted.join(actual, "CustomerID", "left").fillna(0, ["later"]).collect()
+    assert len(rows) == fitted.count() > 100
+    pred = [r["expected_purchases"] for r in rows]
+    real = [r["later"] for r in rows]
+    mean = sum(real) / len(real)
+    model_err = sum(abs(p - a) for p, a in zip(pred, real))
+    flat_err = sum(abs(mean - a) for a in real)
+    assert model_err < flat_err
+    # Simple history forecast: the same purchase rate as before the cutoff.
+    hist_rate = [r["repeat_purchases"] / max(r["age_days"], 1) * 180 for r in rows]
+    assert model_err < sum(abs(h - a) for h, a in zip(hist_rate, real))
+    assert all(r["expected_spend"] > 0 and r["predicted_clv"] >= 0 for r in rows)
+
+
+def test_log_gamma_matches_the_standard_library():
+    import math
+
+    import numpy as np
+
+    z = np.array([1e-3, 0.5, 1.0, 2.5, 6.9, 7.0, 30.0, 1234.5])
+    got = models.log_gamma(z)
+    assert all(abs(g - math.lgamma(v)) < 1e-9 * max(1.0, abs(math.lgamma(v))) for g, v in zip(got, z))
