@@ -26,6 +26,7 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
         tx.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
         .select("CustomerID", invoice_month().alias("month"))
         .distinct()
+        .checkpoint(eager=True)
     )
     with_cohort = active.withColumn(
         "cohort_month", F.min("month").over(Window.partitionBy("CustomerID"))
@@ -104,8 +105,10 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
         [F.col("s.CustomerID").eqNullSafe(F.col("n.CustomerID")), F.col("s.month") == F.col("n.month")],
         "left",
     ).select("s.CustomerID", "s.month", "s.spend", "s.last", "n.new_invoices")
-    bounds = dated.agg(F.max("month").alias("hi"))
-    last_month = bounds.scalar()
+    # Customer-month rows are read for the month range, the grid and the
+    # reference dates: write them once instead of scanning the lines again.
+    monthly = monthly.checkpoint(eager=True)
+    last_month = monthly.agg(F.max("month")).scalar()
     first_seen = monthly.groupBy("CustomerID").agg(F.min("month").alias("first"))
     grid = first_seen.select(
         "CustomerID", F.explode(F.sequence("first", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month")
@@ -131,7 +134,7 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
     # Reference date per month: the latest line before the cutoff. One row per month.
     months = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     refs = (
-        spend.groupBy("month")
+        monthly.groupBy("month")
         .agg(F.max("last").alias("m_last"))
         .select("month", F.max("m_last").over(months).alias("ref"))
     )

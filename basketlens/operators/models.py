@@ -147,10 +147,16 @@ def purchase_histories(tx: DataFrame, reference: datetime.datetime | None = None
     dated = tx.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
     if reference is not None:
         dated = dated.where(F.col("InvoiceDate") <= F.lit(reference).cast("timestamp_ntz"))
-    ref = F.lit(reference).cast("timestamp_ntz") if reference is not None else dated.agg(F.max("InvoiceDate")).scalar()
-    invoices = dated.groupBy("CustomerID", "InvoiceNo").agg(
-        F.min("InvoiceDate").alias("at"), money_sum("TotalPrice").alias("spend")
+    # Invoices are read twice (reference date and histories): write them once.
+    invoices = (
+        dated.groupBy("CustomerID", "InvoiceNo")
+        .agg(F.min("InvoiceDate").alias("at"), F.max("InvoiceDate").alias("until"), money_sum("TotalPrice").alias("spend"))
+        .checkpoint(eager=True)
     )
+    if reference is None:
+        ref = F.lit(invoices.agg(F.max("until")).first()[0]).cast("timestamp_ntz")
+    else:
+        ref = F.lit(reference).cast("timestamp_ntz")
     per_customer = invoices.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("at").alias("first"),

@@ -72,7 +72,9 @@ def top_by_revenue(tx: DataFrame, by: Sequence[str], n: int = 10, with_quantity:
     aggs = [F.sum(_money("TotalPrice")).alias("amount")]
     if with_quantity:
         aggs.append(F.sum("Quantity").cast("long").alias("quantity"))
-    grouped = tx.groupBy(*by).agg(*aggs)
+    # The grouped rows feed both the total and the top list: write them once
+    # rather than scanning the lines twice.
+    grouped = tx.groupBy(*by).agg(*aggs).checkpoint(eager=True)
     total = grouped.agg(units_to_money(F.sum("amount"))).scalar()
     order = [F.col("amount").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by]]
     top = grouped.orderBy(*order).limit(n)

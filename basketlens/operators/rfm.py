@@ -60,8 +60,12 @@ def with_recency(activity: DataFrame) -> DataFrame:
 
 
 def rfm_base(tx: DataFrame) -> DataFrame:
-    """Per customer: Recency (days), Frequency (distinct invoices) and Monetary (spend)."""
-    return with_recency(customer_activity(tx)).select(*RFM_BASE_COLUMNS)
+    """Per customer: Recency (days), Frequency (distinct invoices) and Monetary (spend).
+
+    The customer aggregate is read twice (for the reference date and for
+    Recency), so it is written once instead of scanning the lines twice.
+    """
+    return with_recency(customer_activity(tx).checkpoint(eager=True)).select(*RFM_BASE_COLUMNS)
 
 
 def score_orders():

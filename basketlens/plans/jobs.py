@@ -297,10 +297,10 @@ def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier master snapshot, then merge the master computed from the raw lines into it."""
     save_table(read_table(spark, data_dir, "customer_snapshot"), "stored_customer_master", mode="overwrite")
-    tx = clean_lines(spark, data_dir)
-    fresh = customers.customer_master(customers.customer_profile(tx))
-    as_of = tx.agg(F.max("InvoiceDate")).first()[0]
-    return refresh.upsert_customer_master("stored_customer_master", fresh, as_of)
+    prof = customers.customer_profile(clean_lines(spark, data_dir))
+    # The reference date is the latest purchase of any customer, read from the checkpointed profile.
+    as_of = prof.agg(F.max("LastPurchase")).first()[0]
+    return refresh.upsert_customer_master("stored_customer_master", customers.customer_master(prof), as_of)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
