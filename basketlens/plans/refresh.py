@@ -35,21 +35,39 @@ STAGE_TABLES = (
 )
 
 
+LINE_STAGES = ("raw_transactions", "clean_transactions")
+
+
 def build_stages(
     raw: DataFrame,
     tiles: int = 5,
     lifespan_months: int = 12,
     min_tenure_days: int = 30,
     threshold_days: int = 90,
+    tx: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Every stage of the analysis as a lazy DataFrame keyed by its stored name."""
-    tx = cleaning.clean_transactions(raw)
+    """Every stage of the analysis as a DataFrame keyed by its stored name.
+
+    Pass ``tx`` (for example the stored clean table) to build the customer
+    stages from it instead of cleaning ``raw`` again. Building the customer
+    profile runs its tilings at once.
+    """
+    tx = cleaning.clean_transactions(raw) if tx is None else tx
+    return {"raw_transactions": raw, "clean_transactions": tx, **customer_stages(tx, tiles, lifespan_months, min_tenure_days, threshold_days)}
+
+
+def customer_stages(
+    tx: DataFrame,
+    tiles: int = 5,
+    lifespan_months: int = 12,
+    min_tenure_days: int = 30,
+    threshold_days: int = 90,
+) -> dict[str, DataFrame]:
+    """The seven customer-level stages, all projections of one scored profile."""
     profile = customers.customer_profile(tx, tiles)
     base_cols = [*rfm.RFM_BASE_COLUMNS]
     scored_cols = [*base_cols, *rfm.SCORE_COLUMNS]
     return {
-        "raw_transactions": raw,
-        "clean_transactions": tx,
         "rfm_base": profile.select(*base_cols),
         "rfm_scored": profile.select(*scored_cols),
         "rfm_segmented": profile.select(*scored_cols, "RFM_Segment_Code", "Segment"),
@@ -62,19 +80,29 @@ def build_stages(
     }
 
 
-def save_stage_tables(
-    raw: DataFrame, mode: str = "overwrite", root: str | None = None, prefix: str = "", **params
-) -> DataFrame:
-    """Store all nine stage tables; returns (table_name, rows) with the rows written.
+def store_stages(raw: DataFrame, mode: str = "overwrite", root: str | None = None, prefix: str = "", **params) -> list[tuple[str, int]]:
+    """Store all nine stage tables in build order; returns (name, rows written) per table.
 
-    ``mode='overwrite'`` replaces each table; ``'errorifexists'`` fails on the
-    first table that exists and leaves it unchanged.
+    The customer stages are built from the stored, typed clean table, so the
+    raw text is parsed once. ``mode='errorifexists'`` fails on the first table
+    that exists and leaves it unchanged.
     """
     spark = raw.sparkSession
-    written = []
-    for name, df in build_stages(raw, **params).items():
+    written = [("raw_transactions", save_table(raw, prefix + "raw_transactions", mode=mode, root=root))]
+    tx = cleaning.clean_transactions(raw)
+    written.append(("clean_transactions", save_table(tx, prefix + "clean_transactions", mode=mode, root=root)))
+    stored_tx = spark.table(prefix + "clean_transactions")
+    for name, df in customer_stages(stored_tx, **params).items():
         written.append((name, save_table(df, prefix + name, mode=mode, root=root)))
-    return spark.createDataFrame(written, "table_name string, rows bigint")
+    return written
+
+
+def save_stage_tables(
+    raw: DataFrame, mode: str = "overwrite", root: str | None = None, prefix: str = "", **params
+) -> DataFrame:
+    """Store all nine stage tables; returns (table_name, rows) with the rows written."""
+    written = store_stages(raw, mode, root, prefix, **params)
+    return raw.sparkSession.createDataFrame(written, "table_name string, rows bigint")
 
 
 def export_dashboard_csv(master: DataFrame, tx: DataFrame, output_dir: str, mode: str = "overwrite") -> DataFrame:
@@ -104,9 +132,7 @@ def run_full_refresh(
     spark: SparkSession = raw.sparkSession
     for row in quality.quality_report(raw).collect():
         log.info("quality %s: %s lines (share %s)", row["check"], row["lines"], row["share"])
-    stages = build_stages(raw, **params)
-    for name, df in stages.items():
-        rows = save_table(df, prefix + name, mode="overwrite", root=root)
+    for name, rows in store_stages(raw, "overwrite", root, prefix, **params):
         log.info("stored %s: %d rows", prefix + name, rows)
     master = spark.table(prefix + "master_customer_analytics")
     if output_dir:
