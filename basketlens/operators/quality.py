@@ -19,7 +19,9 @@ from basketlens.operators.cleaning import (
     _date_sql,
     _double_sql,
     _DAYS,
+    REJECT_REASONS,
     _int_sql,
+    checks,
     invalid_amount,
     line_total,
     typed_lines,
@@ -107,6 +109,33 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def rejected_reason_summary(raw: DataFrame) -> DataFrame:
+    """Per cleaning test: raw lines failing it, their share of all raw lines, and lines failing only it.
+
+    A rejected line can fail several tests, so the counts overlap; ``only_reason``
+    counts the lines this test alone rejects. One pass over the raw lines.
+    """
+    c = checks()
+    aggs = [F.count(F.lit(1)).alias("raw_lines")]
+    for name in REJECT_REASONS:
+        others = [c[o] for o in REJECT_REASONS if o != name]
+        alone = c[name]
+        for o in others:
+            alone = alone & ~o
+        aggs += [F.count_if(c[name]).alias(f"n_{name}"), F.count_if(alone).alias(f"a_{name}")]
+    counts = typed_lines(raw).agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(name).alias("reason"),
+            F.col(f"n_{name}").alias("lines"),
+            F.try_divide(F.col(f"n_{name}").cast("double"), F.col("raw_lines").cast("double")).alias("share"),
+            F.col(f"a_{name}").alias("only_reason"),
+        )
+        for name in REJECT_REASONS
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 RECONCILE_CHECKS = (
     "rfm_vs_master_customers",
     "master_unique_customers",
@@ -268,3 +297,23 @@ n AS (SELECT 'raw' AS t, COUNT(*) AS rows FROM invoice_lines
       UNION ALL SELECT 'master', COUNT(*) FROM master)
 SELECT c.table_name, c.column_name, CAST(c.ordinal AS INTEGER) AS ordinal, c.data_type, CAST(n.rows AS BIGINT) AS rows
 FROM cols c JOIN n ON c.table_name = n.t"""
+
+_REASON_SQL = {
+    "missing_customer": "(CustomerID IS NULL OR CustomerID = '')",
+    "missing_invoice": "(InvoiceNo IS NULL)",
+    "cancelled": "COALESCE(starts_with(InvoiceNo, 'C'), FALSE)",
+    "bad_quantity": f"COALESCE({_int_sql('Quantity')} <= 0, TRUE)",
+    "bad_price": f"COALESCE({_double_sql('UnitPrice')} <= 0, TRUE)",
+}
+
+
+def _only(name: str) -> str:
+    return " AND ".join([_REASON_SQL[name]] + [f"NOT {_REASON_SQL[o]}" for o in REJECT_REASONS if o != name])
+
+
+REJECTED_REASON_SUMMARY_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS reason, CAST(COUNT(*) FILTER (WHERE {_REASON_SQL[name]}) AS BIGINT) AS lines, "
+    f"CAST(COUNT(*) FILTER (WHERE {_REASON_SQL[name]}) AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0) AS share, "
+    f"CAST(COUNT(*) FILTER (WHERE {_only(name)}) AS BIGINT) AS only_reason FROM invoice_lines"
+    for name in REJECT_REASONS
+)

@@ -365,3 +365,7 @@ def churn_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilistic_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.probabilistic_clv(clean_lines(spark, data_dir))
+
+
+def rejected_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rejected_reason_summary(raw_lines(spark, data_dir))

@@ -41,7 +41,7 @@ def build_session(app_name: str = "basketlens", master: str | None = None, **con
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
