@@ -139,7 +139,8 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
         .select("month", F.max("m_last").over(months).alias("ref"))
     )
     history = history.join(F.broadcast(refs), "month").withColumn("Recency", days_between("LastPurchase", "ref"))
-    scored = history.select("month", "CustomerID", "Recency", "Frequency", "Monetary")
+    # Written once: the first tiling counts, samples and sorts it.
+    scored = history.select("month", "CustomerID", "Recency", "Frequency", "Monetary").checkpoint(eager=True)
     for out, order in score_orders().items():
         scored = exact_tiles(scored, order, out, tiles, by=("month",))
     return scored.where(F.col("CustomerID").isNotNull()).select(

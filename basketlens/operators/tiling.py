@@ -24,6 +24,8 @@ by the partition count plus the group count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,10 +48,19 @@ def tile_of_position(pos: Column, n: int, tiles: int) -> Column:
     return F.when(pos < F.lit(big), first).otherwise(rest).cast("long")
 
 
+# Rows per range partition when the caller does not choose: customer-level
+# rows are narrow, so a million of them sort comfortably in one task.
+ROWS_PER_PARTITION = 1_000_000
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions for the sort: the caller's choice, else sized by the row count.
+
+    Counting reads ``df`` once more, so callers pass a materialized frame.
+    """
     if partitions:
         return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
 
 
 def exact_tiles(
