@@ -131,8 +131,11 @@ def sliced_measures(
     if customer_filter is not None:
         tx = tx.join(master.select("CustomerID"), "CustomerID", "left_semi")
 
-    # Lines reduced to one row per (line group, customer, invoice).
-    lines = tx.groupBy(*line_by, "CustomerID", "InvoiceNo").agg(F.sum(_money("TotalPrice")).alias("revenue"))
+    # Lines reduced to one row per (line group, customer, invoice). Both the
+    # line measures and the customer bridge read this one aggregate, so the
+    # plan shuffles the lines once.
+    invoices = tx.groupBy(*line_by, "CustomerID", "InvoiceNo").agg(F.sum(_money("TotalPrice")).alias("revenue"))
+    lines = invoices
     if customer_by:
         # Line measures grouped by a customer attribute need it on every invoice.
         attrs = master.select("CustomerID", *customer_by)
@@ -145,7 +148,7 @@ def sliced_measures(
             # No line-side slice: every master row of the group counts.
             bridge = customers
         else:
-            pairs = tx.where(F.col("CustomerID").isNotNull()).select(*line_by, "CustomerID").distinct()
+            pairs = invoices.where(F.col("CustomerID").isNotNull()).select(*line_by, "CustomerID").distinct()
             bridge = pairs.join(customers, "CustomerID", "inner")
         cust = _customer_aggregates(bridge, keys)
         if result is None:
