@@ -155,7 +155,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw table ``invoice_lines``. The number rule
+# Equivalent SQL (DuckDB) over the raw table ``invoice_lines``. The number rule
 # is the same pattern as the Spark expressions.
 _NUM = "NULLIF(regexp_extract({c}, '" + NUMBER_PATTERN + "', 1), '')"
 

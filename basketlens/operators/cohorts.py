@@ -154,7 +154,7 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 COHORT_RETENTION_SQL = f"""WITH {CLEAN_CTE},
 act AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month
         FROM clean WHERE CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL),

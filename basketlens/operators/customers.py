@@ -199,7 +199,7 @@ def master_from_lines(tx: DataFrame, **params) -> DataFrame:
     return customer_master(customer_profile(tx, tiles), **params).select(*MASTER_COLUMNS)
 
 
-# Reference SQL (DuckDB), built on the RFM common table expressions.
+# Equivalent SQL (DuckDB), built on the RFM common table expressions.
 _MONTHS_SQL = "(CAST(GREATEST(COALESCE(Tenure_Days, 0), 30) AS DOUBLE) / 30.0::DOUBLE)"
 _AOV_SQL = "(Monetary / CAST(Frequency AS DOUBLE))"
 _RATE_SQL = f"(CAST(Frequency AS DOUBLE) / {_MONTHS_SQL})"

@@ -237,7 +237,7 @@ def measures_by_country_and_segment(tx: DataFrame, master: DataFrame) -> DataFra
     return sliced_measures(tx, master, line_by=["Country"], customer_by=["Segment"])
 
 
-# Reference SQL (DuckDB) for the grouped and whole-table measures.
+# Equivalent SQL (DuckDB) for the grouped and whole-table measures.
 def _measures_sql(line_keys: tuple[str, ...], customer_keys: tuple[str, ...], drop_null_group: bool = False) -> str:
     keys = line_keys + customer_keys
     key_list = ", ".join(keys)

@@ -219,7 +219,7 @@ def file_load_audit(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw table and the tables built from it.
+# Equivalent SQL (DuckDB) over the raw table and the tables built from it.
 _MISSING_SQL = "(CustomerID IS NULL OR CustomerID = '')"
 _CANCELLED_SQL = "COALESCE(starts_with(InvoiceNo, 'C'), FALSE)"
 _INVALID_SQL = (

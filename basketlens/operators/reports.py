@@ -205,7 +205,7 @@ def approx_clv_percentiles(
     return q.select(F.inline(F.array(*rows)))
 
 
-# Reference SQL (DuckDB), built on the clean table and the customer master.
+# Equivalent SQL (DuckDB), built on the clean table and the customer master.
 _SUM_DEC = "SUM(CAST({c} AS DECIMAL(18,4)))"
 
 MONTHLY_REVENUE_SQL = f"""WITH {CLEAN_CTE}

@@ -153,7 +153,7 @@ def approx_rfm_scores(base: DataFrame, tiles: int = 5, accuracy: int = 10000) ->
     )
 
 
-# Reference SQL (DuckDB), built on the clean table.
+# Equivalent SQL (DuckDB), built on the clean table.
 RFM_BASE_CTE = """base AS (
   SELECT CustomerID,
          CAST(CAST((SELECT MAX(InvoiceDate) FROM clean) AS DATE) - CAST(MAX(InvoiceDate) AS DATE) AS BIGINT) AS Recency,

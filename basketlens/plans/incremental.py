@@ -103,7 +103,7 @@ def loaded_files(spark: SparkSession, state: str) -> DataFrame:
     return plans.join(commits, "batch_id", "left_semi")
 
 
-# Reference SQL (DuckDB): after a final run, the clean table equals the clean lines with their file.
+# Equivalent SQL (DuckDB): after a final run, the clean table equals the clean lines with their file.
 INCREMENTAL_INGEST_SQL = CLEAN_TRANSACTIONS_SQL.replace(
     "AS TotalPrice\nFROM invoice_lines", "AS TotalPrice, source_file\nFROM invoice_lines"
 )

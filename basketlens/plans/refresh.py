@@ -163,7 +163,7 @@ def upsert_customer_master(stored: str, fresh: DataFrame, snapshot_at, root: str
     return spark.table(stored)
 
 
-# Reference SQL (DuckDB): the row count of every stored stage and export.
+# Equivalent SQL (DuckDB): the row count of every stored stage and export.
 _STAGE_SOURCES = {
     "raw_transactions": "invoice_lines",
     "clean_transactions": "clean",

@@ -169,7 +169,7 @@ def read_quality_counts(spark: SparkSession, changelog: str) -> DataFrame:
     return latest.select(*[F.col(c).cast("long").alias(c) for c in QUALITY_COUNT_COLUMNS])
 
 
-# Reference SQL (DuckDB): once drained, each stream equals the batch result.
+# Equivalent SQL (DuckDB): once drained, each stream equals the batch result.
 STREAM_CLEAN_LINES_SQL = CLEAN_TRANSACTIONS_SQL.replace(
     "AS TotalPrice\nFROM invoice_lines", "AS TotalPrice, source_file, loaded_at\nFROM invoice_lines"
 )
