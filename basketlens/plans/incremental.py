@@ -5,18 +5,22 @@ planned, as one batch. A batch is made durable in three steps, all under one
 state folder:
 
 1. plan: the batch's file list is written to ``plans/batch_id=N``;
-2. data: its clean lines go to ``clean/batch_id=N`` and its rejected lines to
-   ``quarantine/batch_id=N``, replacing anything a stopped attempt left there;
-3. commit: a marker is written to ``commits/batch_id=N``.
+2. data: its clean lines go to ``clean/batch_id=N/attempt=A`` and its
+   rejected lines to ``quarantine/batch_id=N/attempt=A``, a new attempt
+   folder each time;
+3. commit: a record of (N, A) is written to ``commits``.
 
 A run that stops anywhere leaves at most one planned batch without a commit;
-the next run first re-does exactly that batch (same files, same folders), so
-no file is loaded twice and none is skipped. Readers only see committed
-batches. Batches follow received_at order; lines keep their source file.
+the next run first re-does exactly that batch (same files, new attempt), so
+no file is loaded twice and none is skipped. Readers only see the committed
+attempt of each batch, and nothing is ever deleted. Batches follow
+received_at order; lines keep their source file.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -31,13 +35,14 @@ def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def _write_batch(raw: DataFrame, files: DataFrame, state: str, batch_id: int) -> None:
-    """Clean and rejected lines of the batch's files, each written to the batch's own folder."""
+def _write_batch(raw: DataFrame, files: DataFrame, state: str, batch_id: int) -> str:
+    """Clean and rejected lines of the batch's files, written to a new attempt folder; returns the attempt."""
+    attempt = "a" + uuid.uuid4().hex
+    where = f"batch_id={batch_id}/attempt={attempt}"
     lines = raw.join(files.select("source_file"), "source_file", "left_semi")
-    clean_transactions(lines, keep=("source_file",)).write.mode("overwrite").parquet(
-        f"{state}/clean/batch_id={batch_id}"
-    )
-    rejected_lines(lines).write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}")
+    clean_transactions(lines, keep=("source_file",)).write.mode("errorifexists").parquet(f"{state}/clean/{where}")
+    rejected_lines(lines).write.mode("errorifexists").parquet(f"{state}/quarantine/{where}")
+    return attempt
 
 
 def ingest_run(raw: DataFrame, manifest: DataFrame, state: str, cut=None) -> int | None:
@@ -58,8 +63,7 @@ def ingest_run(raw: DataFrame, manifest: DataFrame, state: str, cut=None) -> int
         for batch_id in planned:
             if batch_id not in done:
                 files = plans.where(F.col("batch_id") == batch_id)
-                _write_batch(raw, files, state, batch_id)
-                _commit(spark, state, batch_id)
+                _commit(spark, state, batch_id, _write_batch(raw, files, state, batch_id))
         next_id = (planned[-1] + 1) if planned else 0
     pending = manifest if cut is None else manifest.where(F.col("received_at") <= F.lit(cut))
     if plans is not None:
@@ -67,23 +71,26 @@ def ingest_run(raw: DataFrame, manifest: DataFrame, state: str, cut=None) -> int
     pending = pending.select("source_file", "received_at")
     if pending.isEmpty():
         return None
-    pending.write.mode("overwrite").parquet(f"{state}/plans/batch_id={next_id}")
-    files = spark.read.parquet(f"{state}/plans/batch_id={next_id}")
-    _write_batch(raw, files, state, next_id)
-    _commit(spark, state, next_id)
+    plan_path = f"{state}/plans/batch_id={next_id}/attempt=a{uuid.uuid4().hex}"
+    pending.write.mode("errorifexists").parquet(plan_path)
+    files = spark.read.parquet(plan_path)
+    _commit(spark, state, next_id, _write_batch(raw, files, state, next_id))
     return next_id
 
 
-def _commit(spark: SparkSession, state: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "committed_batch int").write.mode("overwrite").parquet(
-        f"{state}/commits/batch_id={batch_id}"
-    )
+def _commit(spark: SparkSession, state: str, batch_id: int, attempt: str) -> None:
+    record = spark.createDataFrame([(True,)], "committed boolean")
+    record.write.mode("errorifexists").parquet(f"{state}/commits/batch_id={batch_id}/attempt={attempt}")
+
+
+def _chosen_attempts(spark: SparkSession, state: str) -> DataFrame:
+    commits = spark.read.parquet(f"{state.rstrip('/')}/commits")
+    return commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
 
 def _committed(spark: SparkSession, state: str, table: str) -> DataFrame:
     data = spark.read.parquet(f"{state.rstrip('/')}/{table}")
-    commits = spark.read.parquet(f"{state.rstrip('/')}/commits").select("batch_id").distinct()
-    return data.join(commits, "batch_id", "left_semi").drop("batch_id")
+    return data.join(_chosen_attempts(spark, state), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def loaded_clean_lines(spark: SparkSession, state: str) -> DataFrame:
@@ -98,8 +105,8 @@ def loaded_quarantine(spark: SparkSession, state: str) -> DataFrame:
 
 def loaded_files(spark: SparkSession, state: str) -> DataFrame:
     """Files of every committed batch, with the batch that loaded them."""
-    plans = spark.read.parquet(f"{state.rstrip('/')}/plans")
-    commits = spark.read.parquet(f"{state.rstrip('/')}/commits").select("batch_id").distinct()
+    plans = spark.read.parquet(f"{state.rstrip('/')}/plans").drop("attempt")
+    commits = _chosen_attempts(spark, state).select("batch_id")
     return plans.join(commits, "batch_id", "left_semi")
 
 

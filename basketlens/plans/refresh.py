@@ -105,7 +105,7 @@ def save_stage_tables(
     return raw.sparkSession.createDataFrame(written, "table_name string, rows bigint")
 
 
-def export_dashboard_csv(master: DataFrame, tx: DataFrame, output_dir: str, mode: str = "overwrite") -> DataFrame:
+def export_dashboard_csv(master: DataFrame, tx: DataFrame, output_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write the master table and the clean lines as CSV folders; returns rows written per dataset."""
     spark = master.sparkSession
     out = output_dir.rstrip("/")

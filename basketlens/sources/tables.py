@@ -80,12 +80,13 @@ def _point_table_at(spark: SparkSession, name: str, path: str, schema, exists: b
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write ``df`` as comma-separated text with a header to the folder ``path``.
 
     Fields holding a comma, quote or line break are quoted, with quotes
     doubled inside. Rows are unordered, one part file per partition. Returns
-    the number of data rows written, counted while writing.
+    the number of data rows written, counted while writing. The folder must
+    not exist unless ``mode='overwrite'`` is asked for.
     """
     counted = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**CSV_OPTIONS).csv(path)

@@ -7,10 +7,11 @@ exactly-once results across restarts:
 * clean lines go to an append-only Parquet file sink, whose commit log makes
   each micro-batch visible exactly once;
 * aggregates keep their state in the checkpoint's state store and, in update
-  mode, write only the keys a micro-batch changed to a changelog folder
-  ``batch_id=N``. A replayed batch overwrites its own folder, so replays
-  never double count; the current value of a key is its row from the
-  highest batch.
+  mode, write only the keys a micro-batch changed to a changelog. Each write
+  of batch N goes to a new attempt folder and is then recorded as committed;
+  readers take one committed attempt per batch, so a replayed batch is never
+  counted twice and nothing is deleted. The current value of a key is its row
+  from the highest batch.
 
 State is kept at invoice grain ((customer, invoice) or (month, invoice,
 customer)), never as one growing collection per customer, so a customer with
@@ -20,6 +21,8 @@ rows: a line is counted in its invoice month however late it arrives.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,22 +56,35 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
 
 
 class ChangelogSink:
-    """``foreachBatch`` target writing each micro-batch's updated rows to ``<path>/batch_id=N``.
+    """``foreachBatch`` target keeping each micro-batch's updated rows in a changelog.
 
-    Writing a batch again replaces its folder, so a batch replayed after a
-    failure is stored once.
+    Rows go to ``<path>/data/batch_id=N/attempt=A`` and, once written, a
+    record goes to ``<path>/commits/batch_id=N/attempt=A``. A batch replayed
+    after a failure writes a new attempt; readers use one committed attempt.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        where = f"batch_id={batch_id}/attempt={attempt}"
+        batch.write.mode("errorifexists").parquet(f"{self.path}/data/{where}")
+        marker = batch.sparkSession.createDataFrame([(True,)], "committed boolean")
+        marker.write.mode("errorifexists").parquet(f"{self.path}/commits/{where}")
+
+
+def committed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Changelog rows of one committed attempt per batch (the last attempt recorded)."""
+    data = spark.read.parquet(f"{path.rstrip('/')}/data")
+    commits = spark.read.parquet(f"{path.rstrip('/')}/commits")
+    chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current value of every key in a changelog: its row from the highest batch."""
-    log = spark.read.parquet(path)
+    log = committed_rows(spark, path)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     grouped = log.groupBy(*keys) if keys else log
     return grouped.agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
