@@ -56,6 +56,17 @@ def parse_double(c: Column | str) -> Column:
     return F.nullif(F.nullif(x, F.lit(_INF)), F.lit(-_INF))
 
 
+def timestamp_ntz_literal(value: datetime.datetime | None) -> Column:
+    """A timestamp-without-time-zone literal from a naive datetime.
+
+    Built from its ISO text, so neither the session nor the local time zone
+    can shift it (a plain datetime literal is read as local time).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def days_to_timestamp(days: Column | str) -> Column:
     """Fractional days since 1899-12-30 (already a double) to a timestamp without time zone.
 
@@ -67,7 +78,7 @@ def days_to_timestamp(days: Column | str) -> Column:
     x = d * F.lit(float(SECONDS_PER_DAY))
     whole = F.floor(x)
     seconds = whole + F.when(x - whole >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
-    epoch = F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
+    epoch = timestamp_ntz_literal(SERIAL_EPOCH)
     return F.when(
         (d >= F.lit(0.0)) & (d <= F.lit(float(MAX_SERIAL_DAY))),
         F.timestamp_add("SECOND", seconds, epoch),

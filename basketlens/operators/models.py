@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import money_sum
+from basketlens.functions.parsing import timestamp_ntz_literal
 from basketlens.operators.rfm import days_between
 
 # The likelihood runs in Python workers: ship this module's code with the task.
@@ -54,7 +55,7 @@ def churn_features(tx: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     ``churned_next_90d`` is true when the customer has no line after it.
     """
     dated = tx.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = timestamp_ntz_literal(cutoff)
     before = F.col("InvoiceDate") <= at
     days_to_cutoff = F.datediff(F.to_date(at), F.to_date("InvoiceDate"))
     per_invoice = dated.groupBy("CustomerID", "InvoiceNo").agg(
@@ -146,7 +147,7 @@ def purchase_histories(tx: DataFrame, reference: datetime.datetime | None = None
     """
     dated = tx.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
     if reference is not None:
-        dated = dated.where(F.col("InvoiceDate") <= F.lit(reference).cast("timestamp_ntz"))
+        dated = dated.where(F.col("InvoiceDate") <= timestamp_ntz_literal(reference))
     # Invoices are read twice (reference date and histories): write them once.
     invoices = (
         dated.groupBy("CustomerID", "InvoiceNo")
@@ -154,9 +155,9 @@ def purchase_histories(tx: DataFrame, reference: datetime.datetime | None = None
         .checkpoint(eager=True)
     )
     if reference is None:
-        ref = F.lit(invoices.agg(F.max("until")).first()[0]).cast("timestamp_ntz")
+        ref = timestamp_ntz_literal(invoices.agg(F.max("until")).first()[0])
     else:
-        ref = F.lit(reference).cast("timestamp_ntz")
+        ref = timestamp_ntz_literal(reference)
     per_customer = invoices.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("at").alias("first"),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from basketlens.functions.parsing import timestamp_ntz_literal
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions, rejected_lines
 
 
@@ -65,7 +66,7 @@ def ingest_run(raw: DataFrame, manifest: DataFrame, state: str, cut=None) -> int
                 files = plans.where(F.col("batch_id") == batch_id)
                 _commit(spark, state, batch_id, _write_batch(raw, files, state, batch_id))
         next_id = (planned[-1] + 1) if planned else 0
-    pending = manifest if cut is None else manifest.where(F.col("received_at") <= F.lit(cut))
+    pending = manifest if cut is None else manifest.where(F.col("received_at") <= timestamp_ntz_literal(cut))
     if plans is not None:
         pending = pending.join(plans.select("source_file"), "source_file", "left_anti")
     pending = pending.select("source_file", "received_at")

@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.parsing import timestamp_ntz_literal
 from basketlens.operators import cleaning, customers, quality, rfm
 from basketlens.schemas import MASTER_COLUMNS
 from basketlens.sources.tables import export_csv, save_table
@@ -151,7 +152,7 @@ def upsert_customer_master(stored: str, fresh: DataFrame, snapshot_at, root: str
     spark = fresh.sparkSession
     current = spark.table(stored)
     new_rows = fresh.select(
-        *[F.col(c) for c in MASTER_COLUMNS], F.lit(snapshot_at).cast("timestamp_ntz").alias("snapshot_at")
+        *[F.col(c) for c in MASTER_COLUMNS], timestamp_ntz_literal(snapshot_at).alias("snapshot_at")
     )
     kept = current.join(fresh.select("CustomerID"), "CustomerID", "left_anti").select(
         F.col("CustomerID").cast("int").alias("CustomerID"),

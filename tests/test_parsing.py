@@ -67,3 +67,14 @@ def test_round_half_up_uses_the_double_itself(spark):
     got = [r[0] for r in df.select(round_half_up("x", 2)).collect()]
     # 2.675 * 100 is exactly 267.5 as a double, while 1.005 * 100 falls just below 100.5.
     assert got == [1.0, 2.68, 0.13, 10.0]
+
+
+def test_serial_dates_do_not_depend_on_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = _apply(spark, DATES, serial_to_timestamp)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for text, want in DATES.items():
+        assert got[text] == want, text
