@@ -102,8 +102,9 @@ def score_activity(activity: DataFrame, tiles: int = 5, partitions: int | None =
     orders["R_Score"] = [F.to_date("LastPurchase").asc_nulls_last(), cid]
     # Range sampling and the first sort both read the aggregate: compute it once.
     scored = kept = activity.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
     for out, order in orders.items():
-        scored = exact_tiles(scored, order, out, tiles, partitions)
+        scored = exact_tiles(scored, order, out, tiles, partitions, rows=rows)
     kept.unpersist()
     return with_recency(scored)
 

@@ -53,6 +53,11 @@ def tile_of_position(pos: Column, n: int, tiles: int) -> Column:
 ROWS_PER_PARTITION = 1_000_000
 
 
+def partitions_for(rows: int) -> int:
+    """Range partitions for sorting ``rows`` rows: about a million rows each, at least one."""
+    return max(1, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     """Range partitions for the sort: the caller's choice, else sized by the row count.
 
@@ -60,7 +65,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     """
     if partitions:
         return partitions
-    return max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+    return partitions_for(df.count())
 
 
 def exact_tiles(
@@ -70,18 +75,21 @@ def exact_tiles(
     tiles: int = 5,
     partitions: int | None = None,
     by: tuple[str, ...] = (),
+    rows: int | None = None,
 ) -> DataFrame:
     """``df`` with column ``out`` = the equal-count tile (1..tiles) of each row in ``order``.
 
     With ``by``, rows are tiled separately within each group of those columns.
     ``order`` must be a total order within a group (end it with a unique key)
     for the result to be deterministic. The returned frame is checkpointed and
-    may be reused.
+    may be reused. ``rows``, when the caller knows the row count, saves a
+    counting pass.
     """
     shared_folder(df.sparkSession)
     keys = [F.col(b).asc_nulls_last() for b in by] + list(order)
+    n_parts = partitions or (partitions_for(rows) if rows is not None else _partitions(df, None))
     sorted_rows = (
-        df.repartitionByRange(_partitions(df, partitions), *keys)
+        df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_POS, F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,6 +99,11 @@ def exact_tiles(
     sorted_rows.unpersist()
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND(F.lit(_LOCAL_MASK))
+    if not by and n_parts == 1 and rows is not None:
+        # A single partition holds every row in order: positions are local.
+        if rows == 0:
+            return staged.withColumn(out, F.lit(None).cast("long")).drop(_POS)
+        return staged.withColumn(out, tile_of_position(local, rows, tiles)).drop(_POS)
     # One row per (partition, group) present. Rows are sorted by group first,
     # so each partition holds a contiguous run of groups: at most
     # partitions + groups rows, whatever the data size.
