@@ -42,3 +42,15 @@ def test_streams_survive_restart_and_equal_batch(spark, scratch):
     assert rows_of(lines.read_monthly_revenue(spark, f"{scratch}/monthly")) == rows_of(reports.monthly_revenue(tx))
     counts = lines.read_quality_counts(spark, f"{scratch}/quality").first()
     assert counts["raw_lines"] == raw.count() and counts["clean_lines"] == tx.count()
+
+
+def test_replayed_changelog_batch_counts_once(spark, scratch):
+    sink = lines.ChangelogSink(f"{scratch}/log")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    sink(first, 0)
+    # A replay of batch 1 after a made-up crash: both attempts are committed, one is read.
+    sink(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    sink(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    got = sorted(tuple(r) for r in lines.latest_rows(spark, f"{scratch}/log", ["k"], ["v"]).collect())
+    assert got == [(1, 11), (2, 20)]
+    assert lines.committed_rows(spark, f"{scratch}/log").count() == 3
