@@ -30,16 +30,44 @@ CHURNED = "Churned"
 ACTIVE = "Active"
 
 
-def customer_profile(tx: DataFrame, tiles: int = 5, partitions: int | None = None) -> DataFrame:
+def customer_profile(
+    tx: DataFrame,
+    tiles: int = 5,
+    partitions: int | None = None,
+    first: str = "InvoiceDate",
+    last: str = "InvoiceDate",
+) -> DataFrame:
     """Every per-customer figure in one checkpointed frame, NULL id included.
 
     Columns: CustomerID, FirstPurchase, LastPurchase, Frequency, Monetary,
     R_Score, F_Score, M_Score, Recency, Tenure_Days, RFM_Segment_Code, Segment.
+    ``tx`` may be clean lines or an invoice-level table (see
+    :func:`invoice_summary`), whose time columns are named by ``first`` and
+    ``last``.
     """
-    scored = score_activity(customer_activity(tx), tiles, partitions)
+    scored = score_activity(customer_activity(tx, first, last), tiles, partitions)
     return add_segments(scored.withColumn("Tenure_Days", days_between("FirstPurchase", "LastPurchase")))
 
 
+def invoice_summary(tx: DataFrame, by: tuple[str, ...] = ("Country",)) -> DataFrame:
+    """Clean lines reduced to one row per (``by``, CustomerID, InvoiceNo), written once.
+
+    Carries TotalPrice (the exact revenue of those lines) and FirstPurchase
+    and LastPurchase (their first and last times). Both the customer profile
+    and line measures grouped by ``by`` give the same answers from this
+    table as from the lines, so a job needing both scans the lines once.
+    """
+    return (
+        tx.groupBy(*by, "CustomerID", "InvoiceNo")
+        .agg(
+            money_sum("TotalPrice").alias("TotalPrice"),
+            F.min("InvoiceDate").alias("FirstPurchase"),
+            F.max("InvoiceDate").alias("LastPurchase"),
+        )
+        .checkpoint(eager=True)
+    )
+
+
 def customer_tenure(tx: DataFrame) -> DataFrame:
     """Per customer: first and last purchase and the calendar days between them."""
     activity = customer_activity(tx)

@@ -32,11 +32,16 @@ def reference_date(tx: DataFrame) -> DataFrame:
     return tx.agg(F.max("InvoiceDate").alias("reference_date"))
 
 
-def customer_activity(tx: DataFrame) -> DataFrame:
-    """Per CustomerID (NULL included): FirstPurchase, LastPurchase, Frequency and Monetary."""
+def customer_activity(tx: DataFrame, first: str = "InvoiceDate", last: str = "InvoiceDate") -> DataFrame:
+    """Per CustomerID (NULL included): FirstPurchase, LastPurchase, Frequency and Monetary.
+
+    ``first`` and ``last`` name the time columns to take the minimum and
+    maximum of: InvoiceDate on lines, or the first and last times of an
+    invoice-level table.
+    """
     return tx.groupBy("CustomerID").agg(
-        F.min("InvoiceDate").alias("FirstPurchase"),
-        F.max("InvoiceDate").alias("LastPurchase"),
+        F.min(first).alias("FirstPurchase"),
+        F.max(last).alias("LastPurchase"),
         F.count_distinct("InvoiceNo").cast("long").alias("Frequency"),
         money_sum("TotalPrice").alias("Monetary"),
     )

@@ -135,19 +135,23 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard measures
 
 
+def _invoices_and_master(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Invoice-level lines by Country and the master table built from them: one scan of the lines."""
+    inv = customers.invoice_summary(clean_lines(spark, data_dir))
+    prof = customers.customer_profile(inv, first="FirstPurchase", last="LastPurchase")
+    return inv, customers.customer_master(prof)
+
+
 def measures_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = clean_lines(spark, data_dir)
-    return measures.measures_by_country(tx, customers.customer_master(customers.customer_profile(tx)))
+    return measures.measures_by_country(*_invoices_and_master(spark, data_dir))
 
 
 def measures_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = clean_lines(spark, data_dir)
-    return measures.measures_by_segment(tx, customers.customer_master(customers.customer_profile(tx)))
+    return measures.measures_by_segment(*_invoices_and_master(spark, data_dir))
 
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = clean_lines(spark, data_dir)
-    return measures.measures_by_country_and_segment(tx, customers.customer_master(customers.customer_profile(tx)))
+    return measures.measures_by_country_and_segment(*_invoices_and_master(spark, data_dir))
 
 
 def _measure(fn):
