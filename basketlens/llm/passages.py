@@ -24,7 +24,7 @@ from basketlens.llm.storage import stored
 from basketlens.llm.text import ALPHANUMERIC, LOWER, SpanHashes, find_words, slices, window_hashes
 
 SEED_WORDS = 8
-SPACING = 12
+SPACING = 16
 MIN_WORDS = 50
 #: Share of a passage's words that must agree, and the longest run of other words inside one.
 MIN_IDENTITY = 0.8
