@@ -27,7 +27,7 @@ WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_COPIES = 2
 SEED = 17
-LANE_ROWS = 50_000
+LANE_ROWS = 10_000
 
 
 def word_count(text: Column) -> Column:

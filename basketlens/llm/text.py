@@ -51,7 +51,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_powers = {}
+
+
+class _Tables(dict):
+    """Tables that each process computes for itself; they are not sent along with tasks."""
+
+    def __reduce__(self):
+        return _Tables, ()
+
+
+_powers = _Tables()
 
 
 def _power_table(base: np.uint64, size: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.text import ALPHANUMERIC, LOWER, Slice, SpanHashes, find_words, slices
 
 #: At most this many labelled rows are fitted, chosen by a hash of their id.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 12_000
 #: Weight of the penalty on score changes between a text and its counterfactuals.
 COUNTERFACTUAL_WEIGHT = 10.0
 
