@@ -2,9 +2,10 @@
 
 Summing doubles depends on the order the values arrive in, which changes with
 partitioning and can flip a tile boundary or a cent. Amounts are therefore
-summed as whole ten-thousandths of a pound in a long (exact for prices in
-pence, and a plain integer sum inside hash aggregation), and only the total
-is turned back into a double: the correctly rounded value of the exact sum.
+summed in ten-thousandths of a pound. Ordinary amounts are whole numbers of
+those, and sums of whole doubles are exact in any order up to about 900
+billion pounds. Finer or larger amounts keep their value and are added like
+any doubles: nothing is capped or rounded away, and no sum can overflow.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ def _col(c: Column | str) -> Column:
 
 
 def money_units(c: Column | str) -> Column:
-    """A money amount as a long count of ten-thousandths, rounded half away from zero."""
-    x = _col(c) * F.lit(float(MONEY_SCALE))
-    return F.when(x >= F.lit(0.0), F.floor(x + F.lit(0.5))).otherwise(-F.floor(-x + F.lit(0.5)))
+    """A money amount in ten-thousandths as a double, whole where it is one but for floating-point noise."""
+    x = _col(c).cast("double") * F.lit(float(MONEY_SCALE))
+    return F.when(F.abs(x - F.rint(x)) < F.lit(1e-5), F.rint(x)).otherwise(x)
 
 
 def units_to_money(c: Column | str) -> Column:
-    """A long count of ten-thousandths back to a money amount as a double."""
+    """Ten-thousandths back to a money amount."""
     return _col(c).cast("double") / F.lit(float(MONEY_SCALE))
 
 
@@ -48,7 +49,9 @@ def round_half_up(c: Column | str, places: int) -> Column:
     on the double itself and gives 1.0.
     """
     scale = float(10**places)
-    return F.floor(_col(c) * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
+    scaled = _col(c) * F.lit(scale)
+    # Doubles from 2^53 on are whole already, and too large to turn into a long.
+    return F.when(scaled < F.lit(2.0**53), F.floor(scaled + F.lit(0.5)).cast("double") / F.lit(scale)).otherwise(_col(c))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -133,9 +133,12 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
     )
     # Reference date per month: the latest line before the cutoff. One row per month.
     months = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    # Months without lines keep the date of the last month that has some.
+    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
     refs = (
-        monthly.groupBy("month")
-        .agg(F.max("last").alias("m_last"))
+        monthly.agg(span.alias("months"))
+        .select(F.explode("months").alias("month"))
+        .join(monthly.groupBy("month").agg(F.max("last").alias("m_last")), "month", "left")
         .select("month", F.max("m_last").over(months).alias("ref"))
     )
     history = history.join(F.broadcast(refs), "month").withColumn("Recency", days_between("LastPurchase", "ref"))

@@ -23,6 +23,7 @@ from basketlens.operators.rfm import (
     customer_activity,
     days_between,
     score_activity,
+    with_recency,
 )
 from basketlens.schemas import MASTER_COLUMNS
 
@@ -221,6 +222,22 @@ def customer_master(
     )
 
 
+def customer_figures(tx: DataFrame, lifespan_months: int = 12, min_tenure_days: int = 30, threshold_days: int = 90) -> DataFrame:
+    """The master table without scores and segments, which need three sorts of all customers.
+
+    Enough for measures and reports that use neither.
+    """
+    activity = with_recency(customer_activity(tx).checkpoint(eager=True))
+    figures = activity.withColumn("Tenure_Days", days_between("FirstPurchase", "LastPurchase"))
+    c = clv_columns(lifespan_months, min_tenure_days)
+    return _identified(figures).select(
+        *RFM_BASE_COLUMNS,
+        c["Predicted_CLV"].alias("Predicted_CLV"),
+        "Tenure_Days",
+        churn_flag(threshold_days).alias("Churn_Status"),
+    )
+
+
 def master_from_lines(tx: DataFrame, **params) -> DataFrame:
     """The master table straight from clean lines."""
     tiles = params.pop("tiles", 5)

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.money import money_units, percent, units_to_money
+from basketlens.functions.money import money_sum, money_units, percent, units_to_money
 from basketlens.operators.customers import CUSTOMER_CTES
 
 LINE_MEASURES = ("total_revenue", "total_orders", "avg_order_value")
@@ -174,9 +174,19 @@ def _scalar(tx: DataFrame, master: DataFrame, name: str, **kw) -> DataFrame:
 
 def total_revenue(tx: DataFrame, master: DataFrame, **kw) -> DataFrame:
     """Sum of TotalPrice over the lines in the slice."""
+    if not kw:
+        return tx.agg(money_sum("TotalPrice").alias("total_revenue"))
     return _scalar(tx, master, "total_revenue", **kw)
 
 
+def order_totals(tx: DataFrame) -> DataFrame:
+    """One row over all lines: ``total_orders`` and ``avg_order_value``."""
+    totals = tx.agg(
+        money_sum("TotalPrice").alias("total_revenue"), F.count_distinct("InvoiceNo").alias("total_orders")
+    )
+    return _finish(totals, [], ["total_orders", "avg_order_value"])
+
+
 def total_customers(tx: DataFrame, master: DataFrame, **kw) -> DataFrame:
     """Distinct master customers in the slice."""
     return _scalar(tx, master, "total_customers", **kw)

@@ -23,7 +23,6 @@ from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,10 +126,15 @@ def churn_probability_model(tx: DataFrame, horizon_days: int = 90, max_iter: int
         ]
     )
     model = pipeline.fit(data)
-    scored = model.transform(data)
-    return scored.select(
+    # Scored by plain column expressions: the fitted stages hold on to the session, which tasks cannot carry.
+    scaler, regression = model.stages[1], model.stages[2]
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, std in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if std > 0:
+            margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / std))
+    return data.select(
         F.col("CustomerID").cast("int").alias("CustomerID"),
-        vector_to_array("probability").getItem(1).alias("churn_probability"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("churn_probability"),
         "churned_next_90d",
     )
 

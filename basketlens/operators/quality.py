@@ -83,6 +83,26 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def rejected_by_file(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected lines per delivered file and reason, with their share of the file's lines and who sent it.
+
+    A line with several reasons counts under each. Files missing from ``files``
+    have no sender; files without rejected lines have no row.
+    """
+    failed = checks()
+    counts = [F.count_if(failed[reason]).alias(reason) for reason in REJECT_REASONS]
+    by_file = typed_lines(raw).groupBy("source_file").agg(F.count(F.lit(1)).alias("all_lines"), *counts)
+    rows = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("lines")) for r in REJECT_REASONS])
+    found = by_file.select("source_file", "all_lines", F.inline(rows)).where("lines > 0")
+    return found.join(files.select("source_file", "uploaded_by"), "source_file", "left").select(
+        "source_file",
+        "reason",
+        "uploaded_by",
+        "lines",
+        (F.col("lines").cast("double") / F.col("all_lines")).alias("share"),
+    )
+
+
 def date_range(tx: DataFrame) -> DataFrame:
     """One row: earliest and latest non-NULL invoice time among clean lines."""
     return tx.agg(F.min("InvoiceDate").alias("first_invoice"), F.max("InvoiceDate").alias("last_invoice"))

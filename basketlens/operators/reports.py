@@ -205,6 +205,32 @@ def approx_clv_percentiles(
     return q.select(F.inline(F.array(*rows)))
 
 
+def repeat_purchase_gaps(tx: DataFrame) -> DataFrame:
+    """Distribution of the calendar days between a customer's consecutive invoices.
+
+    Per gap length: how many gaps, the share of all gaps at most that long, and
+    how many customers came back after a longer one, whom a churn window of that
+    length would have given up too early.
+    """
+    dated = tx.where(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
+    invoices = dated.groupBy("CustomerID", "InvoiceNo").agg(F.to_date(F.min("InvoiceDate")).alias("day"))
+    before = F.lag("day").over(Window.partitionBy("CustomerID").orderBy("day"))
+    gaps = invoices.withColumn("gap_days", F.datediff("day", before).cast("long")).where("gap_days IS NOT NULL")
+    # A customer's longest gap decides up to which length they have a longer one.
+    counted = gaps.groupBy("CustomerID", "gap_days").agg(F.count(F.lit(1)).alias("gaps"))
+    longest = F.max("gap_days").over(Window.partitionBy("CustomerID")) == F.col("gap_days")
+    lengths = counted.withColumn("longest", longest).groupBy("gap_days")
+    lengths = lengths.agg(F.sum("gaps").alias("gaps"), F.count_if("longest").alias("ended"))
+    # One row per gap length: at most the days of the whole history.
+    upto, every = Window.orderBy("gap_days"), Window.partitionBy()
+    return lengths.select(
+        "gap_days",
+        "gaps",
+        (F.sum("gaps").over(upto).cast("double") / F.sum("gaps").over(every)).alias("cumulative_share"),
+        (F.sum("ended").over(every) - F.sum("ended").over(upto)).cast("long").alias("customers_with_longer_gap"),
+    )
+
+
 # Equivalent SQL (DuckDB), built on the clean table and the customer master.
 _SUM_DEC = "SUM(CAST({c} AS DECIMAL(18,4)))"
 

@@ -56,7 +56,9 @@ def filter_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_lines(raw_lines(spark, data_dir))
+    """Rejected lines with their reasons, stored as the table ``rejected_lines`` beside the clean one."""
+    save_table(cleaning.rejected_lines(raw_lines(spark, data_dir)), "rejected_lines", mode="overwrite")
+    return spark.table("rejected_lines")
 
 
 # RFM
@@ -154,20 +156,33 @@ def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.measures_by_country_and_segment(*_invoices_and_master(spark, data_dir))
 
 
+def figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per identified customer: spend, predicted value and churn, without scores or segments."""
+    return customers.customer_figures(clean_lines(spark, data_dir))
+
+
+def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.total_revenue(clean_lines(spark, data_dir), None)
+
+
+def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.order_totals(clean_lines(spark, data_dir)).select("total_orders")
+
+
+def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.order_totals(clean_lines(spark, data_dir)).select("avg_order_value")
+
+
 def _measure(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        tx = clean_lines(spark, data_dir)
-        return fn(tx, customers.customer_master(customers.customer_profile(tx)))
+        return fn(clean_lines(spark, data_dir), figures(spark, data_dir))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-total_revenue = _measure(measures.total_revenue)
 total_customers = _measure(measures.total_customers)
-total_orders = _measure(measures.total_orders)
-avg_order_value = _measure(measures.avg_order_value)
 churned_customers = _measure(measures.churned_customers)
 churn_rate_pct = _measure(measures.churn_rate_pct)
 active_customers = _measure(measures.active_customers)
@@ -205,11 +220,11 @@ def recency_frequency_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.clv_distribution(master(spark, data_dir))
+    return reports.clv_distribution(figures(spark, data_dir))
 
 
 def churn_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.churn_threshold_sweep(master(spark, data_dir))
+    return reports.churn_threshold_sweep(figures(spark, data_dir))
 
 
 def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +232,7 @@ def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_clv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_clv_percentiles(master(spark, data_dir))
+    return reports.approx_clv_percentiles(figures(spark, data_dir))
 
 
 # Profiling and validation
@@ -269,7 +284,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_lifespan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.customer_lifespan_survival(master(spark, data_dir))
+    return cohorts.customer_lifespan_survival(figures(spark, data_dir))
 
 
 def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,3 +388,11 @@ def probabilistic_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rejected_reason_summary(raw_lines(spark, data_dir))
+
+
+def rejected_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rejected_by_file(raw_lines(spark, data_dir), read_table(spark, data_dir, "workbook_files"))
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_purchase_gaps(clean_lines(spark, data_dir))

@@ -71,7 +71,8 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | No
 
 def _point_table_at(spark: SparkSession, name: str, path: str, schema, exists: bool) -> None:
     """Make the catalog entry ``name`` refer to the finished folder ``path``."""
-    if exists and spark.table(name).schema == schema:
+    # Parquet tables read every column as nullable, so only names and types can differ.
+    if exists and spark.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
         return
