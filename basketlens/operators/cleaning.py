@@ -37,8 +37,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     optimizer keeps filters on generated columns above the generator, so a
     later test such as ``InvoiceDate IS NOT NULL`` reads the parsed value
     instead of being pushed below it with the parse copied in once per
-    reference. Tests on the raw text (customer present, not a cancellation)
-    still reach the Parquet reader.
+    reference. The raw-text test for a customer still reaches the Parquet reader.
     """
     parsed = F.struct(
         parse_int("Quantity").alias(_QTY),
@@ -115,9 +114,8 @@ def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed clean line table: valid lines, typed, dated, with TotalPrice.
 
     TotalPrice is Quantity x UnitPrice, unrounded. Columns listed in ``keep``
-    (such as ``source_file``) are carried after TotalPrice. The text tests
-    (customer present, not a cancellation) reach the Parquet reader as pushed
-    filters.
+    (such as ``source_file``) are carried after TotalPrice. The text test for a customer
+    reaches the Parquet reader as a pushed filter.
     """
     return (
         typed_lines(raw)
