@@ -59,14 +59,17 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 part.data = LOWER[part.data]
                 words = find_words(part, NOT_SPACE)
                 hashes.append(SpanHashes(part.data)(words.start, words.end))
-                starts.append(words.start + base)
-                ends.append(words.end + base)
+                starts.append((words.start + base).astype(np.int32))
+                ends.append((words.end + base).astype(np.int32))
                 sizes.append(np.diff(words.first))
                 raw.append(part.data.tobytes())
                 base += len(part.data)
             text, sizes = b"".join(raw), np.concatenate(sizes)
-            _, at, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            hashes = np.concatenate(hashes)
+            _, at, number = np.unique(hashes, return_index=True, return_inverse=True)
+            number = number.astype(np.int32)
             start, end = np.concatenate(starts)[at].tolist(), np.concatenate(ends)[at].tolist()
+            del hashes, starts, ends, raw  # several times the size of the text
             words = pa.array([text[a:b] for a, b in zip(start, end, strict=True)], pa.binary()).cast(pa.string())
             uses = np.bincount(number, np.repeat(training, sizes), len(at)).astype(np.int64)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
