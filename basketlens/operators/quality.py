@@ -60,18 +60,23 @@ def invalid_amount_count(raw: DataFrame) -> DataFrame:
 QUALITY_CHECKS = ("raw_lines", "missing_customer", "cancelled", "invalid_amount", "clean_lines")
 
 
-def quality_report(raw: DataFrame) -> DataFrame:
-    """Five checks as line counts and shares of all raw lines, from one pass over the raw lines.
-
-    The checks overlap, so the shares need not add up.
-    """
-    counts = typed_lines(raw).agg(
+def check_counts() -> list[Column]:
+    """Over :func:`typed_lines`, how many lines each of the five checks counts."""
+    return [
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(missing_customer()).alias("missing_customer"),
         F.count_if(cancelled()).alias("cancelled"),
         F.count_if(invalid_amount()).alias("invalid_amount"),
         F.count_if(valid_line()).alias("clean_lines"),
-    )
+    ]
+
+
+def quality_report(raw: DataFrame) -> DataFrame:
+    """Five checks as line counts and shares of all raw lines, from one pass over the raw lines.
+
+    The checks overlap, so the shares need not add up.
+    """
+    counts = typed_lines(raw).agg(*check_counts())
     rows = [
         F.struct(
             F.lit(name).alias("check"),

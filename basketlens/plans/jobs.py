@@ -8,10 +8,24 @@ write below the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, cohorts, customers, measures, models, quality, reports, rfm
+from basketlens.operators import (
+    cancellations,
+    cleaning,
+    cohorts,
+    customers,
+    history,
+    measures,
+    models,
+    products,
+    quality,
+    reports,
+    rfm,
+)
 from basketlens.plans import incremental, refresh
 from basketlens.streaming import lines
 from basketlens.session import run_folder
@@ -396,3 +410,29 @@ def rejected_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_purchase_gaps(clean_lines(spark, data_dir))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellations.match_cancellations(raw_lines(spark, data_dir))
+
+
+def product_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_associations(clean_lines(spark, data_dir))
+
+
+def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.campaign_targets(master(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.revenue_restatement(cleaning.clean_transactions(raw_lines(spark, data_dir), keep=("loaded_at",)))
+
+
+def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.backtest_predictions(clean_lines(spark, data_dir))
+
+
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report after each loading month, stored in one table for each data folder."""
+    table = f"quality_history_{zlib.crc32(data_dir.encode()):08x}"
+    return refresh.record_quality(raw_lines(spark, data_dir), table)

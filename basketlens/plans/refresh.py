@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.parsing import timestamp_ntz_literal
-from basketlens.operators import cleaning, customers, quality, rfm
+from basketlens.operators import cleaning, customers, history, quality, rfm
 from basketlens.schemas import MASTER_COLUMNS
 from basketlens.sources.tables import export_csv, save_table
 
@@ -126,12 +126,13 @@ def run_full_refresh(
 ) -> DataFrame:
     """Profile, clean, score, value and flag customers; store every stage and export.
 
-    Quality findings are logged and never stop the run. Returns the stored
+    Quality findings are stored as the table ``quality_report``, logged, and never stop the run. Returns the stored
     master table. Running again on the same input gives the same rows and
     replaces every stored table.
     """
     spark: SparkSession = raw.sparkSession
-    for row in quality.quality_report(raw).collect():
+    save_table(quality.quality_report(raw), prefix + "quality_report", root=root)
+    for row in spark.table(prefix + "quality_report").collect():
         log.info("quality %s: %s lines (share %s)", row["check"], row["lines"], row["share"])
     for name, rows in store_stages(raw, "overwrite", root, prefix, **params):
         log.info("stored %s: %d rows", prefix + name, rows)
@@ -141,6 +142,20 @@ def run_full_refresh(
     return master
 
 
+def record_quality(raw: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    """Keep the quality report of every loading month of ``raw`` in the stored ``table`` and return it.
+
+    Months recorded before take the new values; others in the table stay as they are.
+    """
+    spark = raw.sparkSession
+    found = history.quality_by_month(raw)
+    if spark.catalog.tableExists(table):
+        found = found.checkpoint(eager=True)
+        found = found.unionByName(spark.table(table).join(found.select("run_month").distinct(), "run_month", "left_anti"))
+    save_table(found, table, root=root)
+    return spark.table(table)
+
+
 def upsert_customer_master(stored: str, fresh: DataFrame, snapshot_at, root: str | None = None) -> DataFrame:
     """Merge a fresh master into the stored master table ``stored`` and return the result.
 

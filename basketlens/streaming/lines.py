@@ -32,9 +32,7 @@ from basketlens.operators import quality
 from basketlens.operators.cleaning import (
     CLEAN_TRANSACTIONS_SQL,
     clean_transactions,
-    invalid_amount,
     typed_lines,
-    valid_line,
 )
 from basketlens.operators.reports import invoice_month
 from basketlens.operators.rfm import days_between
@@ -165,13 +163,7 @@ def read_monthly_revenue(spark: SparkSession, changelog: str) -> DataFrame:
 
 def start_quality_counts(raw: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep running counts of lines, missing customers, cancellations, bad amounts and clean lines."""
-    counts = typed_lines(raw).agg(
-        F.count(F.lit(1)).alias("raw_lines"),
-        F.count_if(quality.missing_customer()).alias("missing_customer"),
-        F.count_if(quality.cancelled()).alias("cancelled"),
-        F.count_if(invalid_amount()).alias("invalid_amount"),
-        F.count_if(valid_line()).alias("clean_lines"),
-    )
+    counts = typed_lines(raw).agg(*quality.check_counts())
     writer = counts.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
     return _start(writer, checkpoint, once)
 
