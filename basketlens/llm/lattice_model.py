@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import stored
-from basketlens.llm.text import LOWER, NOT_SPACE, SpanHashes, find_words, slices
+from basketlens.llm.text import LOWER, NOT_SPACE, Slice, SpanHashes, find_words, slices
 
 #: Text that shares one dictionary. Larger dictionaries repeat fewer words but need more memory.
 CHUNK_BYTES = 32 << 20
@@ -43,6 +43,21 @@ def read_vocabulary(path: str | os.PathLike) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
+def _first_and_number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct value is, and each value's number among them.
+
+    Like ``np.unique``, with half the memory.
+    """
+    order = np.argsort(values).astype(np.int32)
+    new = np.ones(len(values), bool)
+    values = values[order]
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    del values
+    number = np.empty(len(new), np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], number
+
+
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each chunk of documents: its distinct words and its documents as word numbers."""
     task, made = TaskContext.get().partitionId(), 0
@@ -56,7 +71,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             hashes, starts, ends, sizes, raw = [], [], [], [], []
             base = 0
             for part in chunk:
-                part.data = LOWER[part.data]
+                part = Slice(part.first, LOWER[part.data], part.offsets)
                 words = find_words(part, NOT_SPACE)
                 hashes.append(SpanHashes(part.data)(words.start, words.end))
                 starts.append((words.start + base).astype(np.int32))
@@ -64,14 +79,16 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 sizes.append(np.diff(words.first))
                 raw.append(part.data.tobytes())
                 base += len(part.data)
-            text, sizes = b"".join(raw), np.concatenate(sizes)
-            hashes = np.concatenate(hashes)
-            _, at, number = np.unique(hashes, return_index=True, return_inverse=True)
-            number = number.astype(np.int32)
+            sizes, hashes = np.concatenate(sizes), np.concatenate(hashes)
+            at, number = _first_and_number(hashes)
+            del hashes  # as large as the text or larger, like all that has an entry for each word
             start, end = np.concatenate(starts)[at].tolist(), np.concatenate(ends)[at].tolist()
-            del hashes, starts, ends, raw  # several times the size of the text
+            del starts, ends
+            text = b"".join(raw)
+            del raw
             words = pa.array([text[a:b] for a, b in zip(start, end, strict=True)], pa.binary()).cast(pa.string())
-            uses = np.bincount(number, np.repeat(training, sizes), len(at)).astype(np.int64)
+            del text
+            uses = np.bincount(number[np.repeat(training, sizes)], minlength=len(at)).astype(np.int64)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             columns = {
                 "chunk": pa.array([f"{task}-{made}"]),
@@ -188,9 +205,10 @@ def score_texts(docs: DataFrame, vocabulary_path: str | os.PathLike) -> DataFram
         count, log = found["uses"].to_numpy()[order], found["log_probability"].to_numpy()[order]
         sizes, numbers = column("sizes").to_numpy(), column("numbers").to_numpy()
         cuts = np.concatenate([[0], np.cumsum(sizes)])
+        numbers = np.append(numbers, np.int32(len(count)))  # a last entry, so that empty texts at the end have a place
 
         def summed(by_word: np.ndarray, end: float) -> np.ndarray:
-            values = np.append(by_word[numbers], 0)
+            values = np.append(by_word, 0)[numbers]
             sums = np.add.reduceat(values, cuts[:-1]) if len(sizes) else np.zeros(0)
             return np.where(sizes > 0, sums, 0) + end
 
