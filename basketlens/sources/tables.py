@@ -4,6 +4,7 @@ A stored table is replaced without ever showing a half-written version: each
 write goes to a fresh folder, and only after it has finished is the catalog
 entry pointed at that folder. A failed write leaves an orphan folder that no
 table refers to, and the previous version stays visible and complete.
+:func:`remove_old_versions` frees the space of copies that are no longer used.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ CSV_OPTIONS = {
 }
 
 
+# Folders that this program has written since it started, for each table name.
+_written: dict[str, list[str]] = {}
+
+
 class TableExistsError(RuntimeError):
     """Raised by :func:`save_table` in ``errorifexists`` mode when the table exists."""
 
@@ -60,15 +65,51 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | No
         raise TableExistsError(f"table {name} already exists")
     if exists and mode == "ignore":
         return spark.table(name).count()
-    root = (root or tables_root(spark)).rstrip("/")
-    path = f"{root}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
+    path = f"{_table_folder(spark, name, root)}/v-{uuid.uuid4().hex}"
     counted = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(counted.get["rows"])
-    _point_table_at(spark, name, path, df.schema, exists)
+    try:
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(counted.get["rows"])
+        _point_table_at(spark, name, path, df.schema, exists)
+    finally:
+        _written.setdefault(name, []).append(path)
     return rows
 
 
+def _table_folder(spark: SparkSession, name: str, root: str | None) -> str:
+    return f"{(root or tables_root(spark)).rstrip('/')}/{name.replace('.', '/')}"
+
+
+def _file_system(spark: SparkSession, folder: str):
+    """Hadoop's file system and path for ``folder``, which may be in any store Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def stored_copies(spark: SparkSession, name: str, root: str | None = None) -> int:
+    """How many copies of the named table are in storage, partly written ones included."""
+    files, path = _file_system(spark, _table_folder(spark, name, root))
+    return len(files.listStatus(path)) if files.exists(path) else 0
+
+
+def remove_old_versions(spark: SparkSession, name: str, root: str | None = None) -> int:
+    """Delete the copies of the named table that a later save replaced; returns how many.
+
+    Only copies that this program wrote itself since it started are deleted,
+    and never the one the table refers to, so a stop midway leaves the table
+    readable. Queries that still read an old copy must have ended.
+    """
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    current = details.where("col_name = 'Location'").first()["data_type"].rstrip("/").rsplit("/", 1)[-1]
+    folder = _table_folder(spark, name, root)
+    old = [path for path in _written.get(name, []) if path.startswith(f"{folder}/") and not path.endswith(current)]
+    for path in old:
+        files, target = _file_system(spark, path)
+        files.delete(target, True)
+        _written[name].remove(path)
+    return len(old)
+
+
 def _point_table_at(spark: SparkSession, name: str, path: str, schema, exists: bool) -> None:
     """Make the catalog entry ``name`` refer to the finished folder ``path``."""
     # Parquet tables read every column as nullable, so only names and types can differ.

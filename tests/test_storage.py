@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from basketlens.operators import cleaning
 from basketlens.plans import refresh
 from basketlens.schemas import CLEAN_SCHEMA
-from basketlens.sources.tables import TableExistsError, export_csv, read_csv_export, save_table
+from basketlens.sources.tables import (
+    TableExistsError,
+    export_csv,
+    read_csv_export,
+    remove_old_versions,
+    save_table,
+    stored_copies,
+)
 
 from golden import RAW, raw_frame
 
@@ -29,6 +36,21 @@ def test_failed_write_leaves_previous_version(spark, scratch):
     assert spark.table("t_safe").count() == 4
 
 
+def test_old_versions_are_removed_and_the_current_one_kept(spark, scratch):
+    for n in (4, 5, 6):
+        save_table(spark.range(n).withColumnRenamed("id", "x"), "t_old", root=scratch)
+    broken = spark.range(10).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("x"))
+    with pytest.raises(Exception):
+        save_table(broken, "t_old", root=scratch)
+    save_table(spark.range(2), "t_old", root=f"{scratch}/elsewhere")
+    save_table(spark.range(7).withColumnRenamed("id", "x"), "t_old", root=scratch)
+    remove_old_versions(spark, "t_old", root=scratch)
+    assert stored_copies(spark, "t_old", root=scratch) == 1
+    assert stored_copies(spark, "t_old", root=f"{scratch}/elsewhere") == 1
+    assert spark.table("t_old").count() == 7
+    assert remove_old_versions(spark, "t_old", root=scratch) == 0
+
+
 def test_csv_round_trip_keeps_commas_quotes_spaces_and_nulls(spark, scratch):
     # Made-up descriptions with the characters a CSV writer must protect.
     rows = RAW[:3] + [
