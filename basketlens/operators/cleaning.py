@@ -28,9 +28,12 @@ REJECT_REASONS = ("missing_customer", "missing_invoice", "cancelled", "bad_quant
 _QTY, _PRICE, _CUST, _DAYS = "__qty", "__price", "__cust", "__days"
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, amounts_only: bool = False) -> DataFrame:
     """Raw lines plus each number column parsed once.
 
+    ``amounts_only`` parses just Quantity and UnitPrice, which is all that the
+    validity tests need; the date is then not even read.
+
     Parsing is a regular-expression scan of the text, and the date
     conversion reads the parsed value several times. The parsed values come
     out of a one-row generator (``inline`` of a one-element array): the
@@ -39,13 +42,10 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     instead of being pushed below it with the parse copied in once per
     reference. The raw-text test for a customer still reaches the Parquet reader.
     """
-    parsed = F.struct(
-        parse_int("Quantity").alias(_QTY),
-        parse_double("UnitPrice").alias(_PRICE),
-        parse_int("CustomerID").alias(_CUST),
-        parse_double("InvoiceDate").alias(_DAYS),
-    )
-    return raw.select("*", F.inline(F.array(parsed)))
+    parsed = [parse_int("Quantity").alias(_QTY), parse_double("UnitPrice").alias(_PRICE)]
+    if not amounts_only:
+        parsed += [parse_int("CustomerID").alias(_CUST), parse_double("InvoiceDate").alias(_DAYS)]
+    return raw.select("*", F.inline(F.array(F.struct(*parsed))))
 
 
 def cast_transactions(raw: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def line_total() -> Column:
 
 def filter_valid_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that pass cleaning, as delivered (eight workbook columns, repeats kept)."""
-    return typed_lines(raw).where(valid_line()).select(*WORKBOOK_COLUMNS)
+    return typed_lines(raw, amounts_only=True).where(valid_line()).select(*WORKBOOK_COLUMNS)
 
 
 def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -147,7 +147,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     return (
-        typed_lines(raw)
+        typed_lines(raw, amounts_only=True)
         .where(~valid_line())
         .select(*WORKBOOK_COLUMNS, "source_file", reasons.alias("reasons"))
     )

@@ -222,12 +222,20 @@ def customer_master(
     )
 
 
-def customer_figures(tx: DataFrame, lifespan_months: int = 12, min_tenure_days: int = 30, threshold_days: int = 90) -> DataFrame:
+def customer_figures(
+    tx: DataFrame,
+    lifespan_months: int = 12,
+    min_tenure_days: int = 30,
+    threshold_days: int = 90,
+    first: str = "InvoiceDate",
+    last: str = "InvoiceDate",
+) -> DataFrame:
     """The master table without scores and segments, which need three sorts of all customers.
 
-    Enough for measures and reports that use neither.
+    Enough for measures and reports that use neither. ``tx``, ``first`` and
+    ``last`` are those of :func:`customer_profile`.
     """
-    activity = with_recency(customer_activity(tx).checkpoint(eager=True))
+    activity = with_recency(customer_activity(tx, first, last).checkpoint(eager=True))
     figures = activity.withColumn("Tenure_Days", days_between("FirstPurchase", "LastPurchase"))
     c = clv_columns(lifespan_months, min_tenure_days)
     return _identified(figures).select(

@@ -60,7 +60,7 @@ def quality_by_month(raw: DataFrame) -> DataFrame:
     ``lines`` and ``share`` cover everything loaded so far and ``new_lines``
     the month itself; months without loads are included.
     """
-    loads = typed_lines(raw).groupBy(invoice_month("loaded_at").alias("run_month")).agg(*check_counts())
+    loads = typed_lines(raw, amounts_only=True).groupBy(invoice_month("loaded_at").alias("run_month")).agg(*check_counts())
     loads = loads.checkpoint(eager=True)
     calendar = loads.agg(F.min("run_month").alias("first"), F.max("run_month").alias("last"))
     calendar = calendar.select(_months(F.col("first"), F.col("last")).alias("run_month"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketlens.functions.money import money_units, units_to_money
 from basketlens.functions.parsing import days_to_timestamp
@@ -54,7 +55,7 @@ def cancelled_line_count(raw: DataFrame) -> DataFrame:
 
 def invalid_amount_count(raw: DataFrame) -> DataFrame:
     """One row: raw lines with a zero or negative quantity or price."""
-    return typed_lines(raw).agg(F.count_if(invalid_amount()).alias("invalid_amount_lines"))
+    return typed_lines(raw, amounts_only=True).agg(F.count_if(invalid_amount()).alias("invalid_amount_lines"))
 
 
 QUALITY_CHECKS = ("raw_lines", "missing_customer", "cancelled", "invalid_amount", "clean_lines")
@@ -76,7 +77,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
     The checks overlap, so the shares need not add up.
     """
-    counts = typed_lines(raw).agg(*check_counts())
+    counts = typed_lines(raw, amounts_only=True).agg(*check_counts())
     rows = [
         F.struct(
             F.lit(name).alias("check"),
@@ -96,7 +97,8 @@ def rejected_by_file(raw: DataFrame, files: DataFrame) -> DataFrame:
     """
     failed = checks()
     counts = [F.count_if(failed[reason]).alias(reason) for reason in REJECT_REASONS]
-    by_file = typed_lines(raw).groupBy("source_file").agg(F.count(F.lit(1)).alias("all_lines"), *counts)
+    typed = typed_lines(raw, amounts_only=True)
+    by_file = typed.groupBy("source_file").agg(F.count(F.lit(1)).alias("all_lines"), *counts)
     rows = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("lines")) for r in REJECT_REASONS])
     found = by_file.select("source_file", "all_lines", F.inline(rows)).where("lines > 0")
     return found.join(files.select("source_file", "uploaded_by"), "source_file", "left").select(
@@ -113,8 +115,12 @@ def date_range(tx: DataFrame) -> DataFrame:
     return tx.agg(F.min("InvoiceDate").alias("first_invoice"), F.max("InvoiceDate").alias("last_invoice"))
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, column): 1-based position, Spark SQL type name and the table's row count."""
+def table_profile(tables: dict[str, DataFrame], schemas: dict[str, StructType] | None = None) -> DataFrame:
+    """One row per (table, column): 1-based position, Spark SQL type name and the table's row count.
+
+    A table named in ``schemas`` has those columns, and its DataFrame is only
+    counted: any DataFrame with as many rows will do.
+    """
     parts = []
     for table_name, df in tables.items():
         rows = [
@@ -125,7 +131,7 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(field.dataType.simpleString()).alias("data_type"),
                 F.col("rows"),
             )
-            for i, field in enumerate(df.schema.fields, start=1)
+            for i, field in enumerate((schemas or {}).get(table_name, df.schema).fields, start=1)
         ]
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.inline(F.array(*rows))))
     out = parts[0]
@@ -148,7 +154,7 @@ def rejected_reason_summary(raw: DataFrame) -> DataFrame:
         for o in others:
             alone = alone & ~o
         aggs += [F.count_if(c[name]).alias(f"n_{name}"), F.count_if(alone).alias(f"a_{name}")]
-    counts = typed_lines(raw).agg(*aggs)
+    counts = typed_lines(raw, amounts_only=True).agg(*aggs)
     rows = [
         F.struct(
             F.lit(name).alias("reason"),

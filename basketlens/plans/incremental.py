@@ -29,18 +29,32 @@ from basketlens.functions.parsing import timestamp_ntz_literal
 from basketlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, clean_transactions, rejected_lines
 
 
-def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
+_PLANS = "source_file string, received_at timestamp_ntz, batch_id int, attempt string"
+_COMMITS = "committed boolean, batch_id int, attempt string"
+
+
+def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    """The batches recorded in ``folder``, or None before the first run; damaged files raise when read."""
     try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _lines_of(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files``. Their range of load times reaches the reader, which skips all other loads."""
+    first, last = files.agg(F.min("received_at"), F.max("received_at")).first()
+    loaded = F.col("loaded_at").between(timestamp_ntz_literal(first), timestamp_ntz_literal(last))
+    return raw.where(loaded).join(files.select("source_file"), "source_file", "left_semi")
+
+
 def _write_batch(raw: DataFrame, files: DataFrame, state: str, batch_id: int) -> str:
     """Clean and rejected lines of the batch's files, written to a new attempt folder; returns the attempt."""
     attempt = "a" + uuid.uuid4().hex
     where = f"batch_id={batch_id}/attempt={attempt}"
-    lines = raw.join(files.select("source_file"), "source_file", "left_semi")
+    lines = _lines_of(raw, files)
     clean_transactions(lines, keep=("source_file",)).write.mode("errorifexists").parquet(f"{state}/clean/{where}")
     rejected_lines(lines).write.mode("errorifexists").parquet(f"{state}/quarantine/{where}")
     return attempt
@@ -50,13 +64,13 @@ def ingest_run(raw: DataFrame, manifest: DataFrame, state: str, cut=None) -> int
     """One run: finish a stopped batch if there is one, then load the files received up to ``cut``.
 
     ``manifest`` lists delivered files (source_file, received_at); a file's
-    lines in ``raw`` become available at its received_at. Returns the id of
+    lines in ``raw`` have its received_at as their loaded_at. Returns the id of
     the batch loaded by this run, or None when nothing new had arrived.
     """
     spark = raw.sparkSession
     state = state.rstrip("/")
-    plans = _batches(spark, f"{state}/plans")
-    commits = _batches(spark, f"{state}/commits")
+    plans = _batches(spark, f"{state}/plans", _PLANS)
+    commits = _batches(spark, f"{state}/commits", _COMMITS)
     next_id = 0
     if plans is not None:
         done = set() if commits is None else {r[0] for r in commits.select("batch_id").distinct().collect()}

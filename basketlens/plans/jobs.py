@@ -27,11 +27,12 @@ from basketlens.operators import (
     rfm,
 )
 from basketlens.plans import incremental, refresh
-from basketlens.streaming import lines
+from basketlens.schemas import MASTER_SCHEMA
 from basketlens.session import run_folder
 from basketlens.sources.raw import load_raw_lines as _load_raw_lines
 from basketlens.sources.raw import read_table
 from basketlens.sources.tables import save_table
+from basketlens.streaming import lines
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.churn_summary(churn_status(spark, data_dir))
+    return customers.churn_summary(figures(spark, data_dir))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,8 @@ def _invoices_and_master(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def measures_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.measures_by_country(*_invoices_and_master(spark, data_dir))
+    inv = customers.invoice_summary(clean_lines(spark, data_dir))
+    return measures.measures_by_country(inv, customers.customer_figures(inv, first="FirstPurchase", last="LastPurchase"))
 
 
 def measures_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,9 +277,9 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_lines(spark, data_dir)
     tx = cleaning.clean_transactions(raw)
-    return quality.table_profile(
-        {"raw": raw, "clean": tx, "master": customers.customer_master(customers.customer_profile(tx))}
-    )
+    # The master table has one row for each identified customer.
+    ids = tx.where("CustomerID IS NOT NULL").select("CustomerID").distinct()
+    return quality.table_profile({"raw": raw, "clean": tx, "master": ids}, {"master": MASTER_SCHEMA})
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _table_folder(spark: SparkSession, name: str, root: str | None) -> str:
     return f"{(root or tables_root(spark)).rstrip('/')}/{name.replace('.', '/')}"
 
 
-def _file_system(spark: SparkSession, folder: str):
+def file_system(spark: SparkSession, folder: str):
     """Hadoop's file system and path for ``folder``, which may be in any store Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -88,7 +88,7 @@ def _file_system(spark: SparkSession, folder: str):
 
 def stored_copies(spark: SparkSession, name: str, root: str | None = None) -> int:
     """How many copies of the named table are in storage, partly written ones included."""
-    files, path = _file_system(spark, _table_folder(spark, name, root))
+    files, path = file_system(spark, _table_folder(spark, name, root))
     return len(files.listStatus(path)) if files.exists(path) else 0
 
 
@@ -104,7 +104,7 @@ def remove_old_versions(spark: SparkSession, name: str, root: str | None = None)
     folder = _table_folder(spark, name, root)
     old = [path for path in _written.get(name, []) if path.startswith(f"{folder}/") and not path.endswith(current)]
     for path in old:
-        files, target = _file_system(spark, path)
+        files, target = file_system(spark, path)
         files.delete(target, True)
         _written[name].remove(path)
     return len(old)

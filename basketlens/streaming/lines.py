@@ -10,8 +10,8 @@ exactly-once results across restarts:
   mode, write only the keys a micro-batch changed to a changelog. Each write
   of batch N goes to a new attempt folder and is then recorded as committed;
   readers take one committed attempt per batch, so a replayed batch is never
-  counted twice and nothing is deleted. The current value of a key is its row
-  from the highest batch.
+  counted twice. The current value of a key is its row from the highest batch.
+  :func:`compact_changelog` reduces a changelog to those rows.
 
 State is kept at invoice grain ((customer, invoice) or (month, invoice,
 customer)), never as one growing collection per customer, so a customer with
@@ -37,6 +37,7 @@ from basketlens.operators.cleaning import (
 from basketlens.operators.reports import invoice_month
 from basketlens.operators.rfm import days_between
 from basketlens.schemas import RAW_LINE_SCHEMA
+from basketlens.sources.tables import file_system
 
 
 def raw_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,6 +54,23 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
+# Batches and attempts that this program has written since it started, for each changelog.
+_written: dict[str, list[tuple[int, str]]] = {}
+# Attempts of stream batches and of compactions; readers take a batch's last one in this order.
+_BATCH, _COMPACTED = "a", "c"
+
+
+def _write_attempt(rows: DataFrame, path: str, batch_id: int, kind: str) -> tuple[int, str]:
+    """Store ``rows`` as a new attempt of a batch, then record it as committed."""
+    attempt = kind + uuid.uuid4().hex
+    _written.setdefault(path, []).append((batch_id, attempt))
+    where = f"batch_id={batch_id}/attempt={attempt}"
+    rows.write.mode("errorifexists").parquet(f"{path}/data/{where}")
+    marker = rows.sparkSession.createDataFrame([(True,)], "committed boolean")
+    marker.write.mode("errorifexists").parquet(f"{path}/commits/{where}")
+    return batch_id, attempt
+
+
 class ChangelogSink:
     """``foreachBatch`` target keeping each micro-batch's updated rows in a changelog.
 
@@ -65,11 +83,7 @@ class ChangelogSink:
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = "a" + uuid.uuid4().hex
-        where = f"batch_id={batch_id}/attempt={attempt}"
-        batch.write.mode("errorifexists").parquet(f"{self.path}/data/{where}")
-        marker = batch.sparkSession.createDataFrame([(True,)], "committed boolean")
-        marker.write.mode("errorifexists").parquet(f"{self.path}/commits/{where}")
+        _write_attempt(batch, self.path, batch_id, _BATCH)
 
 
 def committed_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -82,12 +96,46 @@ def committed_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current value of every key in a changelog: its row from the highest batch."""
-    log = committed_rows(spark, path)
+    return _latest(committed_rows(spark, path), keys, values)
+
+
+def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     grouped = log.groupBy(*keys) if keys else log
     return grouped.agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int:
+    """Reduce a changelog to the latest row of each key; returns how many older attempts were deleted.
+
+    The rows become one more attempt of the last batch, which readers prefer
+    to the batch's own; only then are the older attempts deleted. A stop at
+    any point, or a replay of the last batch, leaves every key's value as it
+    was. Attempts written by earlier runs of the program stay in storage, where
+    they change no result. Queries that still read the changelog must have ended.
+    """
+    path = path.rstrip("/")
+    last = spark.read.parquet(f"{path}/commits").agg(F.max(F.struct("batch_id", "attempt")).alias("last")).first()["last"]
+    last = tuple(last)
+    if not last[1].startswith(_COMPACTED):
+        log = committed_rows(spark, path).where(F.col("batch_id") <= last[0])
+        values = [c for c in log.columns if c not in (*keys, "batch_id", "attempt")]
+        last = _write_attempt(_latest(log, keys, values), path, last[0], _COMPACTED)
+    old = [made for made in _written.get(path, []) if made < last]
+    for batch_id, attempt in old:
+        for part in ("commits", "data"):
+            files, folder = file_system(spark, f"{path}/{part}/batch_id={batch_id}/attempt={attempt}")
+            files.delete(folder, True)
+        _written[path].remove((batch_id, attempt))
+    return len(old)
+
+
+def superseded_updates(spark: SparkSession, path: str, keys: list[str]) -> int:
+    """How many stored updates of a changelog a later update of the same key replaces."""
+    stored = spark.read.parquet(f"{path.rstrip('/')}/data")
+    return stored.count() - stored.select(*keys).distinct().count()
+
+
 # Clean lines
 
 
@@ -109,6 +157,8 @@ def read_clean_lines(spark: SparkSession, sink: str) -> DataFrame:
 
 # Per-customer recency, frequency and spend
 
+RFM_KEYS = ["CustomerID", "InvoiceNo"]
+
 
 def start_rfm_state(raw: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep spend and last purchase per (customer, invoice) up to date as lines arrive."""
@@ -123,12 +173,12 @@ def start_rfm_state(raw: DataFrame, changelog: str, checkpoint: str, once: bool
 
 def read_rfm_base(spark: SparkSession, changelog: str) -> DataFrame:
     """rfm_base over every line seen so far, from the changelog of :func:`start_rfm_state`."""
-    invoices = latest_rows(spark, changelog, ["CustomerID", "InvoiceNo"], ["amount", "last"])
+    invoices = latest_rows(spark, changelog, RFM_KEYS, ["amount", "last"])
     per_customer = invoices.groupBy("CustomerID").agg(
         F.max("last").alias("last"),
         F.count(F.lit(1)).alias("Frequency"),
         units_to_money(F.sum("amount")).alias("Monetary"),
-    )
+    ).checkpoint(eager=True)
     ref = per_customer.agg(F.max("last")).scalar()
     return per_customer.select(
         "CustomerID", days_between("last", ref).alias("Recency"), "Frequency", "Monetary"
@@ -137,6 +187,8 @@ def read_rfm_base(spark: SparkSession, changelog: str) -> DataFrame:
 
 # Monthly revenue
 
+MONTHLY_KEYS = ["month", "InvoiceNo", "CustomerID"]
+
 
 def start_monthly_state(raw: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep revenue per (invoice month, invoice, customer); late lines land in their invoice month."""
@@ -150,7 +202,7 @@ def start_monthly_state(raw: DataFrame, changelog: str, checkpoint: str, once: b
 
 def read_monthly_revenue(spark: SparkSession, changelog: str) -> DataFrame:
     """monthly_revenue over every line seen so far, from :func:`start_monthly_state`'s changelog."""
-    rows = latest_rows(spark, changelog, ["month", "InvoiceNo", "CustomerID"], ["amount"])
+    rows = latest_rows(spark, changelog, MONTHLY_KEYS, ["amount"])
     return rows.groupBy("month").agg(
         units_to_money(F.sum("amount")).alias("revenue"),
         F.count_distinct("InvoiceNo").alias("orders"),
@@ -163,7 +215,7 @@ def read_monthly_revenue(spark: SparkSession, changelog: str) -> DataFrame:
 
 def start_quality_counts(raw: DataFrame, changelog: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep running counts of lines, missing customers, cancellations, bad amounts and clean lines."""
-    counts = typed_lines(raw).agg(*quality.check_counts())
+    counts = typed_lines(raw, amounts_only=True).agg(*quality.check_counts())
     writer = counts.writeStream.outputMode("update").foreachBatch(ChangelogSink(changelog))
     return _start(writer, checkpoint, once)
 

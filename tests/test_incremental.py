@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +37,23 @@ def test_stop_and_resume_loads_every_file_once(spark, scratch, monkeypatch):
     assert files.count() == files.select("source_file").distinct().count() == manifest.count()
     quarantined = incremental.loaded_quarantine(spark, state).count()
     assert quarantined + want.count() == raw.count()
+
+
+def test_a_run_reads_only_its_own_loads(spark, capsys):
+    data = f"{data_root()}/sf0.001"
+    files = read_table(spark, data, "workbook_files").orderBy(F.desc("received_at")).limit(1)
+    lines = incremental._lines_of(read_table(spark, data, "invoice_lines"), files)
+    lines.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(loaded_at" in plan and "LessThanOrEqual(loaded_at" in plan
+
+
+def test_damaged_plans_are_an_error_and_a_missing_folder_is_not(spark, scratch):
+    data = f"{data_root()}/sf0.001"
+    raw, manifest = (read_table(spark, data, t) for t in ("invoice_lines", "workbook_files"))
+    folder = f"{scratch}/state/plans/batch_id=0/attempt=a0"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.parquet", "w") as file:
+        file.write("made-up damage: this is no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        incremental.ingest_run(raw, manifest, f"{scratch}/state")

@@ -36,3 +36,17 @@ def test_tiling_never_uses_a_window(spark):
 
     df = spark.range(100).select(F.col("id").alias("k"))
     assert "Window" not in _plan(exact_tiles(df, [F.col("k")], "t"))
+
+
+def test_counting_bad_amounts_reads_only_the_amounts(spark):
+    plan = _plan(jobs.invalid_amount_count(spark, f"{data_root()}/sf0.001"))
+    assert "ReadSchema: struct<Quantity:string,UnitPrice:string>" in plan
+
+
+def test_summaries_without_scores_sort_no_customers(spark, monkeypatch):
+    def tiles(*args):
+        raise AssertionError("scores are not needed here")
+
+    monkeypatch.setattr("basketlens.operators.rfm.exact_tiles", tiles)
+    for job in (jobs.churn_summary, jobs.measures_by_country, jobs.table_profile, jobs.clv_distribution):
+        job(spark, f"{data_root()}/sf0.001")

@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from basketlens.operators import cleaning, reports, rfm
 from basketlens.streaming import lines
@@ -54,3 +55,46 @@ def test_replayed_changelog_batch_counts_once(spark, scratch):
     got = sorted(tuple(r) for r in lines.latest_rows(spark, f"{scratch}/log", ["k"], ["v"]).collect())
     assert got == [(1, 11), (2, 20)]
     assert lines.committed_rows(spark, f"{scratch}/log").count() == 3
+
+
+def test_compaction_keeps_the_latest_row_of_each_key(spark, scratch):
+    path = f"{scratch}/log"
+    sink, rows = lines.ChangelogSink(path), lambda *r: spark.createDataFrame(r, "k int, v int")
+    read = lambda: sorted((tuple(r) for r in lines.latest_rows(spark, path, ["k"], ["v"]).collect()), key=repr)
+    sink(rows((1, 10), (2, 20), (None, 5)), 0)
+    sink(rows((1, 11)), 1)
+    before = read()
+    assert lines.superseded_updates(spark, path, ["k"]) == 1
+    assert lines.compact_changelog(spark, path, ["k"]) == 2
+    assert read() == before and lines.superseded_updates(spark, path, ["k"]) == 0
+    assert lines.compact_changelog(spark, path, ["k"]) == 0
+    # The stream replays its last batch after a made-up crash, then goes on.
+    sink(rows((1, 11)), 1)
+    assert read() == before
+    sink(rows((2, 21)), 2)
+    assert read() == [(1, 11), (2, 21), (None, 5)]
+    lines.compact_changelog(spark, path, ["k"])
+    assert read() == [(1, 11), (2, 21), (None, 5)] and lines.superseded_updates(spark, path, ["k"]) == 0
+
+
+def test_stop_during_compaction_changes_no_result(spark, scratch, monkeypatch):
+    path = f"{scratch}/log"
+    sink = lines.ChangelogSink(path)
+    for batch in range(3):
+        sink(spark.createDataFrame([(1, batch), (batch + 2, batch)], "k int, v int"), batch)
+    read = lambda: sorted(tuple(r) for r in lines.latest_rows(spark, path, ["k"], ["v"]).collect())
+    before, real, calls = read(), lines.file_system, []
+
+    def stop_midway(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("made-up stop between deletions")
+        return real(*args)
+
+    monkeypatch.setattr(lines, "file_system", stop_midway)
+    with pytest.raises(RuntimeError):
+        lines.compact_changelog(spark, path, ["k"])
+    monkeypatch.setattr(lines, "file_system", real)
+    assert read() == before
+    lines.compact_changelog(spark, path, ["k"])
+    assert read() == before and lines.superseded_updates(spark, path, ["k"]) == 0
