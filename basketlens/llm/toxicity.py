@@ -202,16 +202,25 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Toxi
     return ToxicityModel(words[chosen], weights, float(bias))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Texts of ``docs`` with their ``toxic`` label, for the ``max_rows`` labels with the lowest hash of their id.
+
+    The labels are chosen by id alone, so no text is shuffled for the sake of a
+    sample: the few chosen ids are sent to the texts.
+    """
+    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged; the model learns from all labels."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return docs.where(fit_toxicity(labelled).score(F.col("text")) < threshold)
+    return docs.where(fit_toxicity(labelled_texts(docs, labels)).score(F.col("text")) < threshold)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document by a model fitted to four fifths of the labels; the rest are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
-    score = fit_toxicity(labelled).score(F.col("text"))
+    score = fit_toxicity(labelled_texts(docs.where(~held_out), labels)).score(F.col("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -71,6 +71,15 @@ def test_toxicity_treats_groups_alike(spark):
     assert score[4] == score[5]
 
 
+def test_labelled_texts_are_a_bounded_sample_of_whole_rows(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(7, "text 7"), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i != 3 else None) for i in range(99)] + [(7, 1)], "doc_id long, toxic int")
+    every = toxicity.labelled_texts(docs, labels).collect()
+    assert sorted(r.doc_id for r in every) == sorted([*(i for i in range(50) if i != 3), 7])
+    assert all(r.text == f"text {r.doc_id}" and r.toxic == r.doc_id % 2 for r in every)
+    assert len({r.doc_id for r in toxicity.labelled_texts(docs, labels, 10).collect()}) == 10
+
+
 def test_pipeline_runs_every_stage(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = corpus_pipeline.run(spark, folder).collect()
