@@ -1,14 +1,13 @@
 """Find passages that documents share, also with small edits, and cut the later copies.
 
-1. Each document gives seeds: hashes of k consecutive words, chosen so that any
-   shared run of ``k + SPACING - 1`` words has one in common.
+1. Each document gives seeds: hashes of six words out of seven, the fourth left open.
+   Whether a seed is used depends on its own hash alone, so both copies of a passage
+   use the same ones whatever was edited around them.
 2. Every occurrence of a seed is joined to its first occurrence only, the one in the
    document with the smallest id. A passage found in a million documents costs a
    million rows, not their pairs.
-3. For each pair of documents, seeds that follow each other in both are chained; gaps
-   cost score, and a Fenwick tree finds each seed's best predecessor.
-4. Chains are aligned word by word, which closes the gaps, extends the ends, and
-   tells fuzzy copies from chance matches.
+3. Each pair of documents with a common seed is compared word by word from the seed
+   outwards, across words that were changed, added or left out.
 """
 
 from __future__ import annotations
@@ -21,133 +20,143 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import stored
-from basketlens.llm.text import ALPHANUMERIC, LOWER, SpanHashes, find_words, slices, window_hashes
+from basketlens.llm.text import ALPHANUMERIC, LOWER, SpanHashes, find_words, mix, slices
 
-SEED_WORDS = 8
-SPACING = 16
+#: Places of a seed's words. With one open place, a seed also fits where every fifth word was changed.
+SEED_PLACES = (0, 1, 2, 4, 5, 6)
+#: One in so many seeds is used. With a fifth of the words changed, 97% of 50-word and 99% of 60-word passages keep one.
+SAMPLING = 3
 MIN_WORDS = 50
 #: Share of a passage's words that must agree, and the longest run of other words inside one.
 MIN_IDENTITY = 0.8
 MAX_GAP = 12
-#: Score that each word of a gap costs, where a seed earns 1.
-GAP_COST = 0.01
 
 
-def _seeds(text: Column) -> Column:
-    """Seeds of a text (``hash``, ``at``) and its words as two-byte fingerprints."""
+def _fingerprints(text: Column) -> Column:
+    """The words of a text as two-byte fingerprints."""
 
-    def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            chosen, places, counts, prints = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], []
+            prints = []
             for part in slices(texts):
                 part.data = LOWER[part.data]
                 words = find_words(part, ALPHANUMERIC)
-                hashes = SpanHashes(part.data)(words.start, words.end)
-                short = (hashes >> np.uint64(48)).astype("<u2")
+                short = (SpanHashes(part.data)(words.start, words.end) >> np.uint64(48)).astype("<u2")
                 prints += [short[a:b].tobytes() for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)]
-                at, grams = window_hashes(words, hashes, SEED_WORDS)
-                doc = words.doc[at]
-                # A seed is the smallest of some SPACING consecutive hashes of its document.
-                keep = np.zeros(len(at), bool)
-                if len(at) >= SPACING:
-                    views = np.lib.stride_tricks.sliding_window_view(grams, SPACING)
-                    inside = np.flatnonzero(doc[: len(views)] == doc[SPACING - 1 :])
-                    keep[inside + views[inside].argmin(axis=1)] = True
-                chosen.append(grams[keep])
-                places.append(at[keep] - words.first[doc[keep]])
-                counts.append(np.bincount(doc[keep], minlength=part.size))
-            rows = [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate(places), pa.int32())]
-            found = pa.StructArray.from_arrays(rows, ["hash", "at"])
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), found)
-            yield pa.StructArray.from_arrays([lists, pa.array(prints, pa.binary())], ["seeds", "words"])
+            yield pa.array(prints, pa.binary())
 
-    return F.arrow_udf(seeds, "struct<seeds: array<struct<hash: bigint, at: int>>, words: binary>")(text)
+    return F.arrow_udf(fingerprints, "binary")(text)
 
 
-def chain_seeds(seeds: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Cut matches (place here, place there) into collinear chains, best first.
+def find_seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the seeds used, where document i has words[offsets[i]:offsets[i + 1]]."""
+    count = len(words) - SEED_PLACES[-1]
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    keys, hashes = mix(words), np.zeros(count, np.uint64)
+    for place in SEED_PLACES:
+        hashes *= np.uint64(0x9E3779B97F4A7C13)
+        hashes += keys[place : place + count]
+    hashes = mix(hashes)
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.flatnonzero((hashes % np.uint64(SAMPLING) == 0) & (doc[:count] == doc[SEED_PLACES[-1] :]))
+    return at, hashes[at]
 
-    A chain's score is its number of seeds less the cost of its gaps. With a
-    linear cost, the best predecessor of a seed maximises its own score plus the
-    cost of its coordinates among all seeds before it on both sides: a running
-    maximum over prefixes, kept in a Fenwick tree.
-    """
-    seeds = sorted(set(seeds))
-    rank = {y: i for i, y in enumerate(sorted({y for _, y in seeds}), 1)}
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(rank) + 1)
-    score, before = [0.0] * len(seeds), [-1] * len(seeds)
-    waiting: list[int] = []
-    for i, (x, y) in enumerate(seeds):
-        if waiting and seeds[waiting[0]][0] < x:
-            for j in waiting:  # seeds at the same place here cannot follow each other
-                entry, k = (score[j] + GAP_COST * sum(seeds[j]), j), rank[seeds[j][1]]
-                while k < len(tree):
-                    tree[k] = max(tree[k], entry)
-                    k += k & -k
-            waiting = []
-        best, k = (-np.inf, -1), rank[y] - 1
-        while k:
-            best = max(best, tree[k])
-            k -= k & -k
-        gain = best[0] - GAP_COST * (x + y)
-        score[i], before[i] = (1 + gain, best[1]) if gain > 0 else (1.0, -1)
-        waiting.append(i)
-    chains, used = [], [False] * len(seeds)
-    for i in sorted(range(len(seeds)), key=lambda i: -score[i]):
-        chain = []
-        while i >= 0 and not used[i]:
-            used[i] = True
-            chain.append(seeds[i])
-            i = before[i]
-        if chain:
-            chains.append(chain[::-1])
-    return chains
+
+def _seeds(words: Column) -> Column:
+    """Seeds of a document (``hash``, ``at``) from its fingerprints."""
+
+    def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for prints in batches:
+            chosen, places, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+            for part in slices(prints):
+                offsets = part.offsets // 2
+                at, hashes = find_seeds(part.data.view("<u2"), offsets)
+                bounds = np.diff(np.searchsorted(at, offsets))
+                chosen.append(hashes)
+                places.append(at - np.repeat(offsets[:-1], bounds))
+                counts.append(bounds)
+            rows = [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate(places), pa.int32())]
+            found = pa.StructArray.from_arrays(rows, ["hash", "at"])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), found)
+
+    return F.arrow_udf(seeds, "array<struct<hash: bigint, at: int>>")(words)
 
 
 def _same_run(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the common prefix, with single substitutions that three equal words follow."""
-    size = min(len(a), len(b))
-    wrong = np.flatnonzero(a[:size] != b[:size])
-    for i, at in enumerate(wrong):
-        following = wrong[i + 1] if i + 1 < len(wrong) else size
-        if following - at - 1 < 3:
-            return int(at)
-    return size
-
-
-def align_chain(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Passages along a chain: start and end in ``a`` and in ``b``, and the number of equal words."""
-    pairs_a, pairs_b = [], []
-
-    def equal(x: int, y: int, size: int) -> None:
-        hit = np.flatnonzero(a[x : x + size] == b[y : y + size])
-        pairs_a.append(x + hit)
-        pairs_b.append(y + hit)
-
-    (x, y), (last_x, last_y) = chain[0], chain[-1]
-    back = _same_run(a[:x][::-1], b[:y][::-1])
-    equal(x - back, y - back, back)
-    for (x, y), (u, v) in zip(chain, chain[1:], strict=False):
-        width, other = u - x, v - y
-        if width == other:
-            equal(x, y, width)
+    """Length of the common prefix."""
+    low, size = 0, 64
+    while low < min(len(a), len(b)):
+        high = min(low + size, len(a), len(b))
+        wrong = a[low:high] != b[low:high]
+        if wrong.any():
+            return low + int(wrong.argmax())
+        low, size = high, size * 4
+    return low
+
+
+def follow(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal words in ``a`` and ``b`` from their starts on, across edits.
+
+    After a difference it goes on at the nearest two words that agree again. Equal
+    words earn a point and others cost one; the places end where the score is highest.
+    """
+    here, there = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    x = y = score = best = 0
+    kept = 1
+    while True:
+        size = _same_run(a[x:], b[y:])
+        here.append(np.arange(x, x + size))
+        there.append(np.arange(y, y + size))
+        x, y, score = x + size, y + size, score + size
+        if score > best:
+            best, kept = score, len(here)
+        same = a[x : x + MAX_GAP + 2, None] == b[None, y : y + MAX_GAP + 2]
+        i, j = np.nonzero(same[:-1, :-1] & same[1:, 1:])
+        if not len(i):
+            break
+        nearest = np.lexsort((i + j, np.maximum(i, j)))[0]
+        i, j = int(i[nearest]), int(j[nearest])
+        single = np.flatnonzero(same.diagonal()[:i]) if i == j else np.zeros(0, np.int64)
+        here.append(x + single)
+        there.append(y + single)
+        x, y, score = x + i, y + j, score + 2 * len(single) - max(i, j)
+        if score < best - MAX_GAP:
+            break
+    return np.concatenate(here[:kept]), np.concatenate(there[:kept])
+
+
+def longest_alike(at: np.ndarray, there: np.ndarray) -> slice:
+    """The longest stretch of equal words that make up MIN_IDENTITY of the words it spans on either side."""
+    width = np.concatenate([[0], np.cumsum(np.maximum(np.diff(at), np.diff(there)))])
+    # Words i to j qualify if j - i + 1 >= MIN_IDENTITY * (width[j] - width[i] + 1).
+    surplus = np.arange(len(at)) - MIN_IDENTITY * width
+    lowest = np.minimum.accumulate(surplus)
+    first = np.searchsorted(-lowest, -(surplus + 1 - MIN_IDENTITY + 1e-9))
+    last = int(np.argmax(at - at[first]))
+    return slice(int(first[last]), last + 1)
+
+
+def compare(a: np.ndarray, b: np.ndarray, seeds: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int, int, int]]:
+    """Passages around common seeds: start and end in ``a`` and in ``b``, and the number of equal words."""
+    found, low, high, other_low, other_high = [], 0, 0, 0, 0
+    for x, y in sorted(seeds):
+        if low <= x < high and other_low <= y < other_high:
             continue
-        # Words were added or left out: match from both ends of the gap.
-        short = min(width, other)
-        ahead = _same_run(a[x:u], b[y:v])
-        equal(x, y, ahead)
-        behind = min(short - ahead, _same_run(a[x:u][::-1], b[y:v][::-1]))
-        equal(u - behind, v - behind, behind)
-    rest = _same_run(a[last_x:], b[last_y:])
-    equal(last_x, last_y, rest)
-    at, there = np.concatenate(pairs_a), np.concatenate(pairs_b)
-    cuts = np.flatnonzero((np.diff(at) > MAX_GAP) | (np.diff(there) > MAX_GAP)) + 1
-    edges = [0, *cuts.tolist(), len(at)]
-    return [
-        (int(at[i]), int(at[j - 1]) + 1, int(there[i]), int(there[j - 1]) + 1, j - i)
-        for i, j in zip(edges, edges[1:], strict=False)
-        if j > i
-    ]
+        back, other_back = follow(a[:x][::-1], b[:y][::-1])
+        ahead, other_ahead = follow(a[x:], b[y:])
+        at = np.concatenate([x - 1 - back[::-1], x + ahead])
+        there = np.concatenate([y - 1 - other_back[::-1], y + other_ahead])
+        low, high, other_low, other_high = int(at[0]), int(at[-1]) + 1, int(there[0]), int(there[-1]) + 1
+        rest = [(at, there)]
+        while rest:
+            at, there = rest.pop()
+            alike = longest_alike(at, there) if len(at) else slice(0)
+            same, other = at[alike], there[alike]
+            if len(same) and same[-1] - same[0] + 1 >= min_words:
+                found.append((int(same[0]), int(same[-1]) + 1, int(other[0]), int(other[-1]) + 1, len(same)))
+                rest += [(at[: alike.start], there[: alike.start]), (at[alike.stop :], there[alike.stop :])]
+    return found
 
 
 def fewest_cover(spans: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -176,8 +185,7 @@ def _passages(words: Column, other_words: Column, seeds: Column, min_words: int)
             for a, b, row in zip(here, there, matches, strict=True):
                 a, b = (np.frombuffer(x.as_py(), "<u2") for x in (a, b))
                 x, y = (row.values.field(i).to_numpy() for i in range(2))
-                found = [p for c in chain_seeds(list(zip(x.tolist(), y.tolist(), strict=True))) for p in align_chain(a, b, c)]
-                kept = [p for p in found if p[1] - p[0] >= min_words and p[4] >= MIN_IDENTITY * max(p[1] - p[0], p[3] - p[2])]
+                kept = compare(a, b, list(zip(x.tolist(), y.tolist(), strict=True)), min_words)
                 widest = [dict(zip(_FIELDS, p, strict=True)) for p in fewest_cover(kept)]
                 rows.append(widest)
             yield pa.array(rows, pa.list_(pa.struct([(f, pa.int32()) for f in _FIELDS])))
@@ -194,17 +202,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     have no passages; neither have rows without an id. A document's repeats of
     its own passages are not listed.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", _seeds(F.col("text")).alias("s"))
-    docs = stored(docs.select("doc_id", "s.seeds", "s.words"), "seeds")
-    seeds = docs.select("doc_id", F.inline("seeds"))
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", _fingerprints(F.col("text")).alias("words"))
+    docs = stored(docs, "words")
+    seeds = docs.select("doc_id", F.inline(_seeds(F.col("words"))))
     first = seeds.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     first = first.where("last > first.doc_id").select("hash", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("there"))
     shared = seeds.join(first, "hash").where("doc_id > other_id")
-    # A passage spans several seeds, so pairs with a single one, or all close together, have none.
-    pairs = shared.groupBy("doc_id", "other_id").agg(
-        F.collect_list(F.struct("at", "there")).alias("seeds"), (F.max("at") - F.min("at")).alias("span")
-    )
-    pairs = pairs.where(F.col("span") >= min_words // 4)
+    pairs = shared.groupBy("doc_id", "other_id").agg(F.collect_list(F.struct("at", "there")).alias("seeds"))
     words = docs.select("doc_id", "words")
     others = docs.select(F.col("doc_id").alias("other_id"), F.col("words").alias("other_words"))
     found = pairs.join(words, "doc_id").join(others, "other_id")

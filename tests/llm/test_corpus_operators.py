@@ -1,6 +1,7 @@
 """Operators that compare documents with each other or learn from them."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -46,6 +47,20 @@ def test_repeated_passages(spark):
     assert left == {1: 230, 2: 9, 3: 139, 4: 200, 5: 30, 6: 0, 7: 0}
 
 
+def test_edited_passages_are_found(spark):
+    # Passages made up for the test, with a fifth of their words changed: every fifth one, or any.
+    draw, rows = random.Random(7), []
+    for i in range(300):
+        passage = [f"p{i}x{j}" for j in range(60)]
+        changed = range(i % 5, 60, 5) if i % 2 else draw.sample(range(60), 12)
+        edited = ["new" if j in changed else w for j, w in enumerate(passage)]
+        for doc_id, middle in ((i, passage), (1000 + i, edited)):
+            rows.append((doc_id, " ".join([f"a{doc_id}x{j}" for j in range(40)] + middle + [f"b{doc_id}x{j}" for j in range(40)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.other_id == r.doc_id - 1000 and r.start >= 40 and r.end <= 100 for r in found)
+    assert len(found) >= 0.95 * 300
+
+
 def test_mix_follows_targets(corpus, odd_docs):
     docs = corpus["documents"]
     rows = mixing.mix_report(docs).collect()
