@@ -6,7 +6,10 @@
 2. Every occurrence of a seed is joined to its first occurrence only, the one in the
    document with the smallest id. A passage found in a million documents costs a
    million rows, not their pairs.
-3. Each pair of documents with a common seed is compared word by word from the seed
+3. If the first document with a seed holds only part of a passage, it hides the others
+   that share the whole. So wherever every seed occurs elsewhere too, each run of
+   ``min_words`` words is also joined to its first occurrence: no exact repeat is lost.
+4. Each pair of documents with a common seed or run is compared word by word from the seed
    outwards, across words that were changed, added or left out.
 """
 
@@ -63,26 +66,62 @@ def find_seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return at, hashes[at]
 
 
+def _listed(hashes: list[np.ndarray], places: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+    """One list of ``hash`` and ``at`` for each document."""
+    hashes, places, counts = (np.concatenate([np.zeros(n, np.int64), *x]) for n, x in ((0, hashes), (0, places), (1, counts)))
+    found = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places, pa.int32())], ["hash", "at"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), found)
+
+
 def _seeds(words: Column) -> Column:
     """Seeds of a document (``hash``, ``at``) from its fingerprints."""
 
     def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for prints in batches:
-            chosen, places, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+            chosen, places, counts = [], [], []
             for part in slices(prints):
                 offsets = part.offsets // 2
                 at, hashes = find_seeds(part.data.view("<u2"), offsets)
-                bounds = np.diff(np.searchsorted(at, offsets))
-                chosen.append(hashes)
-                places.append(at - np.repeat(offsets[:-1], bounds))
-                counts.append(bounds)
-            rows = [pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate(places), pa.int32())]
-            found = pa.StructArray.from_arrays(rows, ["hash", "at"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), found)
+                counts.append(np.diff(np.searchsorted(at, offsets)))
+                chosen.append(hashes.view(np.int64))
+                places.append(at - np.repeat(offsets[:-1], counts[-1]))
+            yield _listed(chosen, places, counts)
 
     return F.arrow_udf(seeds, "array<struct<hash: bigint, at: int>>")(words)
 
 
+def _runs(words: Column, repeated: Column, length: int) -> Column:
+    """Runs of ``length`` words (``hash``, ``at``) in which no seed is missing from ``repeated``, the places of known seeds."""
+
+    def runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for prints, known in batches:
+            chosen, places, counts = [], [], []
+            for part in slices(prints):
+                offsets = part.offsets // 2
+                lists = known.slice(part.first, part.size)
+                single = np.zeros(offsets[-1] + 1, np.int64)
+                single[find_seeds(part.data.view("<u2"), offsets)[0] + 1] = 1
+                sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+                single[lists.flatten().to_numpy() + np.repeat(offsets[:-1], sizes) + 1] = 0
+                before = np.cumsum(single)
+                doc = np.repeat(np.arange(part.size), np.diff(offsets))
+                at = np.flatnonzero(doc[: max(0, len(doc) - length + 1)] == doc[length - 1 :])
+                at = at[before[at + max(0, length - SEED_PLACES[-1])] == before[at]]
+                counts.append(np.diff(np.searchsorted(at, offsets)))
+                chosen.append(SpanHashes(part.data)(2 * at, 2 * (at + length)).view(np.int64))
+                places.append(at - np.repeat(offsets[:-1], counts[-1]))
+            yield _listed(chosen, places, counts)
+
+    return F.arrow_udf(runs, "array<struct<hash: bigint, at: int>>")(words, repeated)
+
+
+def _with_first(spots: DataFrame) -> DataFrame:
+    """``spots`` (``doc_id``, ``hash``, ``at``) that occur more than once, with the first: ``other_id`` and ``there``."""
+    first = spots.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = first.select("hash", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("there"))
+    return spots.join(first, "hash").select("doc_id", "at", "other_id", "there")
+
+
 def _same_run(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the common prefix."""
     low, size = 0, 64
@@ -204,10 +243,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", _fingerprints(F.col("text")).alias("words"))
     docs = stored(docs, "words")
-    seeds = docs.select("doc_id", F.inline(_seeds(F.col("words"))))
-    first = seeds.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.where("last > first.doc_id").select("hash", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("there"))
-    shared = seeds.join(first, "hash").where("doc_id > other_id")
+    seeds = stored(_with_first(docs.select("doc_id", F.inline(_seeds(F.col("words"))))), "seeds")
+    repeated = docs.join(seeds.groupBy("doc_id").agg(F.collect_list("at").alias("repeated")), "doc_id", "left")
+    known = F.coalesce("repeated", F.array().cast("array<int>"))
+    runs = _with_first(repeated.select("doc_id", F.inline(_runs(F.col("words"), known, min_words)))).where("doc_id > other_id")
+    # Runs that overlap at the same distance belong to one passage; the first of them will do.
+    nearby = runs.groupBy("doc_id", "other_id", F.expr("at - there"), F.floor(F.col("at") / min_words))
+    runs = nearby.agg(F.min(F.struct("at", "there")).alias("run")).select("doc_id", "run.at", "other_id", "run.there")
+    shared = seeds.where("doc_id > other_id").unionByName(runs)
     pairs = shared.groupBy("doc_id", "other_id").agg(F.collect_list(F.struct("at", "there")).alias("seeds"))
     words = docs.select("doc_id", "words")
     others = docs.select(F.col("doc_id").alias("other_id"), F.col("words").alias("other_words"))

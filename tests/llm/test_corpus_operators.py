@@ -61,6 +61,19 @@ def test_edited_passages_are_found(spark):
     assert len(found) >= 0.95 * 300
 
 
+def test_earlier_parts_hide_no_whole_passage(spark):
+    # Made-up words. Earlier documents hold the first 45 of 60 words, or overlapping parts of 40.
+    rows, want = [], set()
+    for i in range(0, 400, 10):
+        passage = [f"p{i}x{j}" for j in range(60)]
+        parts = [passage[:45]] if i % 20 else [passage[:40], passage[20:]]
+        for k, middle in enumerate([*parts, passage, passage]):
+            rows.append((i + k, " ".join([f"a{i + k}x{j}" for j in range(30)] + middle + [f"b{i + k}x{j}" for j in range(30)])))
+        want.add((i + len(parts) + 1, i + len(parts), 30, 90, 60))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, r.start, r.end, r.same_words) for r in found} == want
+
+
 def test_mix_follows_targets(corpus, odd_docs):
     docs = corpus["documents"]
     rows = mixing.mix_report(docs).collect()
