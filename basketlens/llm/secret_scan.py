@@ -29,11 +29,14 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?\x20*[:=]\x20*["']?"""
-    r"""|authorization:\x20*(?:bearer|basic)\x20+|[a-z]://[^\s:/@]{1,64}:(?=[^\s/@]{1,256}@)""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?\x20*[:=]\x20*"""
+    r"""|(?P<header>authorization:\x20*(?:bearer|basic)\x20+)|(?P<url>[a-z]://[^\s:/@]*:)(?=[^\s/]+@)""",
     re.ASCII | re.IGNORECASE,
 )
-VALUE = re.compile(r"""[^\s"'<>,;@]+""")
+#: A value ends at its own closing quote, else at white space; in a URL at the last @ before the path.
+QUOTED = re.compile(r"""(["'])((?:(?!\1)[^\\]|\\.)*+)\1""", re.DOTALL)
+UNQUOTED = re.compile(r"""["']?(\S+)""")
+OTHERS = {"header": re.compile(r"""([^\s"']+)"""), "url": re.compile(r"([^\s/]+)(?=@)")}
 _HEX = byte_set((0x30, 0x39), (0x61, 0x66))
 
 #: Words that guessing tools try first, most common first.
@@ -108,19 +111,38 @@ def log10_guesses(value: str, ranks: dict[str, int]) -> float:
     return best[size]
 
 
-def _find(text: str, hex_runs: list[tuple[int, int]], ranks: dict[str, int], least: float) -> list[tuple]:
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value in a credential context."""
+    upto = 0
+    for m in CONTEXT.finditer(text):
+        if m.lastgroup:
+            value = OTHERS[m.lastgroup].match(text, m.end())
+        elif value := QUOTED.match(text, m.end()):
+            yield value.span(2)
+            continue
+        elif m.end() < upto:
+            continue  # the end of the value before, which costs no less to guess
+        elif value := UNQUOTED.match(text, m.end()):
+            upto = value.end()
+        if value:
+            yield value.span(1)
+
+
+def _find(text: str, hex_runs: list[tuple[int, int]], ranks: dict[str, int], least: float, whole: bool) -> list[tuple]:
     found = [("hex", start, end, None) for start, end in hex_runs]
     for m in ASSIGNMENT.finditer(text):
         if m.end(2) - m.start(2) >= 6:
             found.append(("assign", m.start(), m.end(), log10_guesses(m[2], ranks)))
     found += [("access", *m.span(), None) for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 20]
-    for m in CONTEXT.finditer(text):
-        if (value := VALUE.match(text, m.end())) and (cost := log10_guesses(value[0], ranks)) >= least:
-            found.append(("guess", *value.span(), cost))
+    cut = {end for kind, _, end, _ in found if kind == "assign"} if whole else set()
+    for start, end in _values(text):
+        cost = log10_guesses(text[start:end], ranks)
+        if cost >= least or (cut and any(start < x < end for x in cut)):
+            found.append(("guess", start, end, cost))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def _scan(part: Slice, ranks: dict[str, int], least: float) -> Iterator[list[tuple]]:
+def _scan(part: Slice, ranks: dict[str, int], least: float, whole: bool) -> Iterator[list[tuple]]:
     runs = find_words(part, _HEX)
     long_run = runs.end - runs.start >= 24
     start, end, doc = runs.start[long_run], runs.end[long_run], runs.doc[long_run]
@@ -133,15 +155,18 @@ def _scan(part: Slice, ranks: dict[str, int], least: float) -> Iterator[list[tup
             continue
         places = (x[own] - part.offsets[d] for x in (start, end))
         points = lambda at: len(raw[:at].decode()) if not raw.isascii() else int(at)
-        yield _find(raw.decode(), [(points(a), points(b)) for a, b in zip(*places, strict=True)], ranks, least)
+        yield _find(raw.decode(), [(points(a), points(b)) for a, b in zip(*places, strict=True)], ranks, least, whole)
 
 
-def secrets(text: Column, words: list[str] = COMMON_WORDS, min_log10_guesses: float = MIN_LOG10_GUESSES) -> Column:
+def secrets(
+    text: Column, words: list[str] = COMMON_WORDS, min_log10_guesses: float = MIN_LOG10_GUESSES, whole: bool = False
+) -> Column:
     """Secrets of a whole text in order: ``kind``, ``start`` and ``end`` in code points, ``log10_guesses``.
 
     ``words`` are the dictionary, most common first. The cost is null for kinds
     that are not scored. A null or empty text has none; spans of different kinds
-    may overlap.
+    may overlap. An assignment pattern can end inside a value; ``whole`` adds the
+    whole value then, however easy to guess.
     """
     ranks: dict[str, int] = {}
     for rank, word in enumerate(words, 1):
@@ -150,7 +175,7 @@ def secrets(text: Column, words: list[str] = COMMON_WORDS, min_log10_guesses: fl
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [spans for part in slices(texts) for spans in _scan(part, ranks, min_log10_guesses)]
+            found = [spans for part in slices(texts) for spans in _scan(part, ranks, min_log10_guesses, whole)]
             yield pa.array([[dict(zip(row.names, s, strict=True)) for s in spans] for spans in found], pa.list_(row))
 
     return F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int, log10_guesses: double>>")(text)
@@ -158,7 +183,7 @@ def secrets(text: Column, words: list[str] = COMMON_WORDS, min_log10_guesses: fl
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret span of ``text`` replaced by ``mark``; overlapping spans become one."""
-    spans = F.transform(secrets(F.col("text")), lambda s: F.struct(s["start"], s["end"]))
+    spans = F.transform(secrets(F.col("text"), whole=True), lambda s: F.struct(s["start"], s["end"]))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
     between = lambda low, high: F.substring("text", low + 1, F.greatest(high - low, F.lit(0)))
     joined = F.aggregate(

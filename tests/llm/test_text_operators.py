@@ -89,6 +89,20 @@ def test_secret_spans(spark):
     assert clean[1] == ("café [SECRET] and [SECRET]'",) and clean[5] == ("db://user:[SECRET]@host",)
 
 
+def test_whole_values_are_found(spark):
+    # All credentials here are made up for the test.
+    long = "Zq7" * 3 + "".join(chr(33 + i * 37 % 90) for i in range(300)).replace("@", "").replace("/", "")
+    rows = {
+        'password = "G7@kP2!vX9#qLm4w" end': 'password = "[SECRET]" end', "pwd=G7<kP2,vX9;qLm4w end": "pwd=[SECRET] end",
+        "secret: 'it\"s G7 kP2 vX9' end": "secret: '[SECRET]' end", "redis://:G7kP2vX9qLm4w@host": "redis://:[SECRET]@host",
+        f"db://{'u' * 80}:{long}@host": f"db://{'u' * 80}:[SECRET]@host", "db://me:G7k@P2vX9qLm4w@host/a@b": "db://me:[SECRET]@host/a@b",
+        'password="hunter22!x" end': '[SECRET]" end', 'token=a,password="G7 kP2 vX9 qLm4w" end': 'token=a,password="[SECRET]" end',
+        "token=" * 50_000: "[SECRET]",
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert by_id(secret_scan.redact(docs), "text") == {i: (clean,) for i, clean in enumerate(rows.values())}
+
+
 def test_guess_costs():
     ranks = {w: i for i, w in enumerate(secret_scan.COMMON_WORDS, 1)}
     cost = lambda v: secret_scan.log10_guesses(v, ranks)
