@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from basketlens.plans import jobs
 
-from conftest import data_root
+from helpers import data_root
 
 
 def test_approx_customers_by_country_within_five_percent(spark):

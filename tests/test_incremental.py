@@ -7,7 +7,7 @@ from basketlens.operators import cleaning
 from basketlens.plans import incremental
 from basketlens.sources.raw import read_table
 
-from conftest import data_root, rows_of
+from helpers import data_root, rows_of
 
 
 def test_stop_and_resume_loads_every_file_once(spark, scratch, monkeypatch):

@@ -7,7 +7,7 @@ from basketlens.operators import cleaning, models
 from basketlens.plans import jobs
 from basketlens.sources.raw import read_table
 
-from conftest import data_root
+from helpers import data_root
 
 
 def test_churn_model_ranks_churners_and_covers_the_right_customers(spark):

@@ -2,7 +2,7 @@
 
 from basketlens.plans import jobs
 
-from conftest import data_root
+from helpers import data_root
 
 
 def _plan(df) -> str:

@@ -4,7 +4,7 @@ import pytest
 from basketlens.operators import cleaning, reports, rfm
 from basketlens.streaming import lines
 
-from conftest import data_root, rows_of
+from helpers import data_root, rows_of
 
 
 def _land(raw_path, landing, parts, upto):
