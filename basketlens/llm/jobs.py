@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.llm import (
     decontamination,
+    filter_audit,
     lattice_model,
     mixing,
     near_duplicates,
@@ -85,3 +86,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact token count of each document."""
     docs = read_table(spark, data_dir, "documents")
     return token_counts.token_count_report(docs, tokenizer_file(token_counts.DEFAULT_TOKENIZER))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove by language, in every order in which they could run."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return filter_audit.filter_interactions(docs, labels)
