@@ -14,6 +14,7 @@ from basketlens.llm import (
     decontamination,
     filter_audit,
     lattice_model,
+    manifest,
     mixing,
     near_duplicates,
     passages,
@@ -92,3 +93,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove by language, in every order in which they could run."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
     return filter_audit.filter_interactions(docs, labels)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash and proof of each document, checked against a copy with lost line breaks."""
+    return manifest.tamper_report(read_table(spark, data_dir, "documents"))
