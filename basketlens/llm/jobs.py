@@ -17,6 +17,7 @@ from basketlens.llm import (
     manifest,
     mixing,
     near_duplicates,
+    near_vectors,
     passages,
     repetition,
     secret_scan,
@@ -98,3 +99,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash and proof of each document, checked against a copy with lost line breaks."""
     return manifest.tamper_report(read_table(spark, data_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of each embedding among those of its label."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
