@@ -28,9 +28,10 @@ from basketlens.llm.storage import stored
 
 COSINE = 0.98
 #: Nodes of one shard: clusters are split until they have no more.
-SHARD_NODES = 2048
-#: Nodes go to every cluster whose border is this near; vectors of cosine 0.98 are 0.2 apart.
-BORDER = 0.1
+SHARD_NODES = 4096
+#: Nodes go to every cluster whose border is this near, divided by the root of their dimensions. Vectors of cosine
+#: 0.98 are 0.2 apart, spread over all dimensions, so this is twice the usual distance across a border.
+BORDER = 0.4
 #: Rows that the clusters of one split are fitted to.
 CLUSTER_SAMPLE = 4096
 #: Near neighbours considered for a node's list, and how much nearer another neighbour must be to replace one.
@@ -62,11 +63,11 @@ def find_centres(x: np.ndarray, count: int) -> np.ndarray:
 
 
 def near_clusters(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest cluster, and which clusters lie within BORDER of it."""
+    """Each vector's nearest cluster, and which clusters lie within BORDER of it (see there)."""
     scores = x @ centres.T
     home = scores.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-    near = scores.max(axis=1, keepdims=True) - scores <= BORDER * apart[home]
+    near = scores.max(axis=1, keepdims=True) - scores <= BORDER / np.sqrt(x.shape[1]) * apart[home]
     near[np.arange(len(x)), home] = True
     return home, near
 
@@ -179,10 +180,14 @@ def search_range(x: np.ndarray, starts: np.ndarray, degrees: np.ndarray, near: n
             waiting[rows, nodes] = unseen
             size = degrees[nodes]
             ahead = np.repeat(starts[nodes] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            new = np.zeros(score.shape, bool)
-            new[np.repeat(rows, size), near[ahead]] = True
-            new &= score == unseen
-            rows, nodes = np.nonzero(new)
+            rows, nodes = np.repeat(rows, size), near[ahead]
+            new = score[rows, nodes] == unseen
+            rows, nodes = rows[new], nodes[new]
+            if len(size) > len(own):
+                # Several nodes of one query lead to the same ones.
+                once = np.zeros(score.shape, bool)
+                once[rows, nodes] = True
+                rows, nodes = np.nonzero(once)
             for i in range(0, len(rows), 1 << 16):
                 r, n = rows[i : i + (1 << 16)], nodes[i : i + (1 << 16)]
                 score[r, n] = waiting[r, n] = np.einsum("ij,ij->i", own[r], x[n])
