@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def money_units(c: Column | str) -> Column:
     """A money amount in ten-thousandths as a double, whole where it is one but for floating-point noise."""
     x = _col(c).cast("double") * F.lit(float(MONEY_SCALE))
-    return F.when(F.abs(x - F.rint(x)) < F.lit(1e-5), F.rint(x)).otherwise(x)
+    return F.when(F.abs(x - F.rint(x)) <= F.lit(1e-14) * F.abs(x), F.rint(x)).otherwise(x)
 
 
 def units_to_money(c: Column | str) -> Column:

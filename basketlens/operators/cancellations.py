@@ -19,9 +19,9 @@ from basketlens.operators.cleaning import (
     _date_sql,
     _double_sql,
     _int_sql,
-    clean_transactions,
     line_total,
     typed_lines,
+    valid_line,
 )
 from basketlens.operators.rfm import days_between
 
@@ -64,23 +64,27 @@ def match_cancellations(raw: DataFrame) -> DataFrame:
     product, date or quantity match nothing.
     """
     pieces: Column = F.abs(F.col("Quantity").cast("long"))
+    is_cancelled = F.col("InvoiceNo").startswith(CANCELLATION_PREFIX)
+    # Both kinds of line are read several times below: type them once and write them.
+    typed = typed_lines(raw).select(
+        "InvoiceNo",
+        F.col(_CUST).alias("CustomerID"),
+        "StockCode",
+        days_to_timestamp(_DAYS).alias("InvoiceDate"),
+        F.col(_QTY).alias("Quantity"),
+        F.abs(line_total()).alias("value"),
+        valid_line().alias("bought"),
+    )
+    lines = typed.where(is_cancelled | F.col("bought")).checkpoint(eager=True)
     cancelled = (
-        typed_lines(raw)
-        .where(F.col("InvoiceNo").startswith(CANCELLATION_PREFIX))
-        .select(
-            "InvoiceNo",
-            F.col(_CUST).alias("CustomerID"),
-            "StockCode",
-            days_to_timestamp(_DAYS).alias("InvoiceDate"),
-            F.col(_QTY).alias("Quantity"),
-            F.abs(line_total()).alias("value"),
-        )
+        lines.where(is_cancelled)
+        .drop("bought")
         # Clean quantities are at least 1, so a cancelled quantity of 0 asks for the same as 1.
         .withColumn("over", F.when(pieces > 0, pieces - 1).when(pieces == 0, pieces))
     )
     needs = cancelled.select(*_PRODUCT, "InvoiceDate", "over").dropna().distinct()
     purchases = (
-        clean_transactions(raw)
+        lines.where("bought")
         .select(*_PRODUCT, "InvoiceDate", "InvoiceNo", F.col("Quantity").cast("long").alias("Quantity"))
         .dropna()
         .join(needs.select(*_PRODUCT), _PRODUCT, "left_semi")

@@ -86,12 +86,14 @@ def monthly_segment_history(tx: DataFrame, tiles: int = 5, threshold_days: int =
     windows per customer accumulate them month by month, and the three
     tilings run per month in one distributed pass each.
     """
-    dated = tx.where(F.col("InvoiceDate").isNotNull()).select(
-        "CustomerID", "InvoiceNo", "InvoiceDate", "TotalPrice", invoice_month().alias("month")
-    )
-    spend = dated.groupBy("CustomerID", "month").agg(
-        F.sum(money_units("TotalPrice")).alias("spend"), F.max("InvoiceDate").alias("last")
+    # One row for each invoice and month, written once: both figures below come from it.
+    dated = (
+        tx.where(F.col("InvoiceDate").isNotNull())
+        .groupBy("CustomerID", "InvoiceNo", invoice_month().alias("month"))
+        .agg(F.sum(money_units("TotalPrice")).alias("spend"), F.max("InvoiceDate").alias("last"))
+        .checkpoint(eager=True)
     )
+    spend = dated.groupBy("CustomerID", "month").agg(F.sum("spend").alias("spend"), F.max("last").alias("last"))
     # An invoice counts from the month of its first dated line.
     new_invoices = (
         dated.groupBy("CustomerID", "InvoiceNo")

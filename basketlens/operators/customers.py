@@ -11,7 +11,7 @@ CustomerID would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import money_mean, money_sum, percent, round_half_up
@@ -50,11 +50,11 @@ def customer_profile(
     return add_segments(scored.withColumn("Tenure_Days", days_between("FirstPurchase", "LastPurchase")))
 
 
-def invoice_summary(tx: DataFrame, by: tuple[str, ...] = ("Country",)) -> DataFrame:
+def invoice_summary(tx: DataFrame, by: tuple[str, ...] = ("Country",), also: tuple[Column, ...] = ()) -> DataFrame:
     """Clean lines reduced to one row per (``by``, CustomerID, InvoiceNo), written once.
 
     Carries TotalPrice (the exact revenue of those lines) and FirstPurchase
-    and LastPurchase (their first and last times). Both the customer profile
+    and LastPurchase (their first and last times), and what ``also`` aggregates. Both the customer profile
     and line measures grouped by ``by`` give the same answers from this
     table as from the lines, so a job needing both scans the lines once.
     """
@@ -64,6 +64,7 @@ def invoice_summary(tx: DataFrame, by: tuple[str, ...] = ("Country",)) -> DataFr
             money_sum("TotalPrice").alias("TotalPrice"),
             F.min("InvoiceDate").alias("FirstPurchase"),
             F.max("InvoiceDate").alias("LastPurchase"),
+            *also,
         )
         .checkpoint(eager=True)
     )

@@ -227,7 +227,8 @@ def fit_bgnbd(histories: DataFrame, tolerance: float = 1e-3, max_rounds: int = 2
     Customers are grouped by (x, t_x, age) first, so each evaluation reads
     one row per distinct history. A pattern search in log-parameter space
     evaluates the current point and its eight neighbours in one Spark job per
-    round, halving the step when no neighbour improves.
+    round, halving the step when no neighbour improves. Raises if that has not
+    narrowed the parameters down to ``tolerance`` after ``max_rounds``.
     """
     groups = (
         histories.where(F.col("age") > 0)
@@ -249,6 +250,8 @@ def fit_bgnbd(histories: DataFrame, tolerance: float = 1e-3, max_rounds: int = 2
             theta, best = moves[i], values[i]
         else:
             step /= 2.0
+    if step >= tolerance:
+        raise RuntimeError(f"no stable purchase model after {max_rounds} rounds; parameters still move by {step:g}")
     r, alpha, a, b = (float(v) for v in np.exp(theta))
     return {"r": r, "alpha": alpha, "a": a, "b": b, "log_likelihood": best}
 

@@ -77,7 +77,11 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
     The checks overlap, so the shares need not add up.
     """
-    counts = typed_lines(raw, amounts_only=True).agg(*check_counts())
+    return report_of(typed_lines(raw, amounts_only=True).agg(*check_counts()))
+
+
+def report_of(counts: DataFrame) -> DataFrame:
+    """One row per check from one row of :func:`check_counts`."""
     rows = [
         F.struct(
             F.lit(name).alias("check"),

@@ -44,10 +44,16 @@ def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
 
 
 def _lines_of(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of ``files``. Their range of load times reaches the reader, which skips all other loads."""
-    first, last = files.agg(F.min("received_at"), F.max("received_at")).first()
-    loaded = F.col("loaded_at").between(timestamp_ntz_literal(first), timestamp_ntz_literal(last))
-    return raw.where(loaded).join(files.select("source_file"), "source_file", "left_semi")
+    """The lines of ``files``. Their range of load times reaches the reader, which skips all other loads.
+
+    The range is that of the lines themselves, whatever time the file list gives;
+    two columns are read to find it.
+    """
+    lines = raw.join(files.select("source_file"), "source_file", "left_semi")
+    first, last, undated = lines.agg(F.min("loaded_at"), F.max("loaded_at"), F.count_if(F.col("loaded_at").isNull())).first()
+    if undated or first is None:
+        return lines
+    return lines.where(F.col("loaded_at").between(timestamp_ntz_literal(first), timestamp_ntz_literal(last)))
 
 
 def _write_batch(raw: DataFrame, files: DataFrame, state: str, batch_id: int) -> str:
@@ -63,8 +69,7 @@ def _write_batch(raw: DataFrame, files: DataFrame, state: str, batch_id: int) ->
 def ingest_run(raw: DataFrame, manifest: DataFrame, state: str, cut=None) -> int | None:
     """One run: finish a stopped batch if there is one, then load the files received up to ``cut``.
 
-    ``manifest`` lists delivered files (source_file, received_at); a file's
-    lines in ``raw`` have its received_at as their loaded_at. Returns the id of
+    ``manifest`` lists delivered files (source_file, received_at). Returns the id of
     the batch loaded by this run, or None when nothing new had arrived.
     """
     spark = raw.sparkSession

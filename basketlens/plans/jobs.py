@@ -215,8 +215,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = clean_lines(spark, data_dir)
-    return reports.monthly_revenue_by_segment(tx, customers.customer_master(customers.customer_profile(tx)))
+    # An invoice's lines of one month, with the time of the first: enough for the profile and the months.
+    tx = clean_lines(spark, data_dir).withColumn("month", reports.invoice_month())
+    invoices = customers.invoice_summary(tx, by=("month",))
+    prof = customers.customer_profile(invoices, first="FirstPurchase", last="LastPurchase")
+    dated = invoices.withColumnRenamed("FirstPurchase", "InvoiceDate")
+    return reports.monthly_revenue_by_segment(dated, customers.customer_master(prof))
 
 
 def top_countries_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,9 +287,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = clean_lines(spark, data_dir)
-    prof = customers.customer_profile(tx)
-    return quality.reconcile(tx, prof, customers.customer_master(prof))
+    invoices = customers.invoice_summary(clean_lines(spark, data_dir), by=())
+    prof = customers.customer_profile(invoices, first="FirstPurchase", last="LastPurchase")
+    return quality.reconcile(invoices, prof, customers.customer_master(prof))
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +427,10 @@ def product_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.campaign_targets(master(spark, data_dir), clean_lines(spark, data_dir))
+    pieces = F.sum("Quantity").alias("Quantity")
+    items = customers.invoice_summary(clean_lines(spark, data_dir), by=("StockCode",), also=(pieces,))
+    prof = customers.customer_profile(items, first="FirstPurchase", last="LastPurchase")
+    return products.campaign_targets(customers.customer_master(prof), items)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

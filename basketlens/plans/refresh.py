@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.parsing import timestamp_ntz_literal
 from basketlens.operators import cleaning, customers, history, quality, rfm
 from basketlens.schemas import MASTER_COLUMNS
-from basketlens.sources.tables import export_csv, save_table
+from basketlens.sources.tables import TableExistsError, export_csv, save_table
 
 log = logging.getLogger(__name__)
 
@@ -81,15 +81,23 @@ def customer_stages(
     }
 
 
-def store_stages(raw: DataFrame, mode: str = "overwrite", root: str | None = None, prefix: str = "", **params) -> list[tuple[str, int]]:
+def store_stages(
+    raw: DataFrame, mode: str = "overwrite", root: str | None = None, prefix: str = "", raw_copy: DataFrame | None = None, **params
+) -> list[tuple[str, int]]:
     """Store all nine stage tables in build order; returns (name, rows written) per table.
 
+    ``raw_copy``, if given, is stored as the raw table in place of ``raw``: the same
+    rows, with something observed on the way.
+
     The customer stages are built from the stored, typed clean table, so the
-    raw text is parsed once. ``mode='errorifexists'`` fails on the first table
-    that exists and leaves it unchanged.
+    raw text is parsed once. ``mode='errorifexists'`` fails before anything is
+    written if any of the tables exists.
     """
     spark = raw.sparkSession
-    written = [("raw_transactions", save_table(raw, prefix + "raw_transactions", mode=mode, root=root))]
+    found = [prefix + name for name in STAGE_TABLES if spark.catalog.tableExists(prefix + name)]
+    if found and mode in ("errorifexists", "error"):
+        raise TableExistsError(f"already stored: {', '.join(found)}")
+    written = [("raw_transactions", save_table(raw if raw_copy is None else raw_copy, prefix + "raw_transactions", mode=mode, root=root))]
     tx = cleaning.clean_transactions(raw)
     written.append(("clean_transactions", save_table(tx, prefix + "clean_transactions", mode=mode, root=root)))
     stored_tx = spark.table(prefix + "clean_transactions")
@@ -131,11 +139,14 @@ def run_full_refresh(
     replaces every stored table.
     """
     spark: SparkSession = raw.sparkSession
-    save_table(quality.quality_report(raw), prefix + "quality_report", root=root)
+    # The checks are counted while the raw copy is written, not in a pass of their own.
+    counts = Observation()
+    checked = cleaning.typed_lines(raw, amounts_only=True).observe(counts, *quality.check_counts()).select(*raw.columns)
+    for name, rows in store_stages(raw, "overwrite", root, prefix, checked, **params):
+        log.info("stored %s: %d rows", prefix + name, rows)
+    save_table(quality.report_of(spark.createDataFrame([counts.get])), prefix + "quality_report", root=root)
     for row in spark.table(prefix + "quality_report").collect():
         log.info("quality %s: %s lines (share %s)", row["check"], row["lines"], row["share"])
-    for name, rows in store_stages(raw, "overwrite", root, prefix, **params):
-        log.info("stored %s: %d rows", prefix + name, rows)
     master = spark.table(prefix + "master_customer_analytics")
     if output_dir:
         export_dashboard_csv(master, spark.table(prefix + "clean_transactions"), output_dir)

@@ -1,10 +1,12 @@
 """Named tables and CSV exports.
 
 A stored table is replaced without ever showing a half-written version: each
-write goes to a fresh folder, and only after it has finished is the catalog
-entry pointed at that folder. A failed write leaves an orphan folder that no
-table refers to, and the previous version stays visible and complete.
-:func:`remove_old_versions` frees the space of copies that are no longer used.
+write goes to a fresh folder, and only after it has finished does the table's
+name refer to that folder. The name is a view, which the catalog replaces in one
+step even where columns or their types have changed. A failed write leaves an
+orphan folder that no table refers to, and the previous version stays visible
+and complete. :func:`remove_old_versions` frees the space of copies that this
+program replaced; :func:`unused_versions` lists those of earlier programs too.
 """
 
 from __future__ import annotations
@@ -70,7 +72,7 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | No
     try:
         df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(counted.get["rows"])
-        _point_table_at(spark, name, path, df.schema, exists)
+        _point_table_at(spark, name, path)
     finally:
         _written.setdefault(name, []).append(path)
     return rows
@@ -99,10 +101,9 @@ def remove_old_versions(spark: SparkSession, name: str, root: str | None = None)
     and never the one the table refers to, so a stop midway leaves the table
     readable. Queries that still read an old copy must have ended.
     """
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-    current = details.where("col_name = 'Location'").first()["data_type"].rstrip("/").rsplit("/", 1)[-1]
+    current = _current_folder(spark, name)
     folder = _table_folder(spark, name, root)
-    old = [path for path in _written.get(name, []) if path.startswith(f"{folder}/") and not path.endswith(current)]
+    old = [path for path in _written.get(name, []) if path.startswith(f"{folder}/") and path != current]
     for path in old:
         files, target = file_system(spark, path)
         files.delete(target, True)
@@ -110,16 +111,33 @@ def remove_old_versions(spark: SparkSession, name: str, root: str | None = None)
     return len(old)
 
 
-def _point_table_at(spark: SparkSession, name: str, path: str, schema, exists: bool) -> None:
-    """Make the catalog entry ``name`` refer to the finished folder ``path``."""
-    # Parquet tables read every column as nullable, so only names and types can differ.
-    if exists and spark.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-        return
-    if exists:
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+def unused_versions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
+    """Folders in storage that hold copies of the named table other than the current one.
+
+    They may come from earlier programs, and a save that is still running has one as
+    well, so nothing here deletes them: that is for whoever knows that no program uses them.
+    """
+    files, path = file_system(spark, _table_folder(spark, name, root))
+    current = _current_folder(spark, name).rsplit("/", 1)[-1]
+    found = files.listStatus(path) if files.exists(path) else []
+    return sorted(str(f.getPath()) for f in found if f.getPath().getName() != current)
+
+
+_FOLDER = "basketlens.folder"
+
+
+def _current_folder(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('{_FOLDER}')").first()["value"]
+
+
+def _point_table_at(spark: SparkSession, name: str, path: str) -> None:
+    """Make the table ``name`` refer to the finished folder ``path``, in one step of the catalog."""
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a table with files of its own, which replacing it would delete")
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")  # its files stay
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_FOLDER}' = '{path}') AS SELECT * FROM parquet.`{path}`")
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:

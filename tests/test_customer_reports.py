@@ -21,6 +21,7 @@ def test_money_sums_neither_cap_nor_round(spark):
     assert total(1e16) == 1e16
     assert total(1e300, 1.0) == 1e300
     assert abs(total(0.00004, 0.00004, 0.00004) - 0.00012) < 1e-15
+    assert abs(total(1e-10) - 1e-10) < 1e-24
     assert total(0.1, 0.2) == 0.3
     assert total(0.1, -0.3) == -0.2
 

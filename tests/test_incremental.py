@@ -48,6 +48,16 @@ def test_a_run_reads_only_its_own_loads(spark, capsys):
     assert "GreaterThanOrEqual(loaded_at" in plan and "LessThanOrEqual(loaded_at" in plan
 
 
+def test_lines_with_another_load_time_than_their_file_are_loaded(spark, scratch):
+    data = f"{data_root()}/sf0.001"
+    raw, manifest = (read_table(spark, data, t) for t in ("invoice_lines", "workbook_files"))
+    # Made up for the test: every file's lines were loaded a year after the file arrived.
+    raw = raw.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 YEAR"))
+    incremental.ingest_run(raw, manifest, f"{scratch}/state")
+    loaded = incremental.loaded_clean_lines(spark, f"{scratch}/state").count()
+    assert loaded + incremental.loaded_quarantine(spark, f"{scratch}/state").count() == raw.count()
+
+
 def test_damaged_plans_are_an_error_and_a_missing_folder_is_not(spark, scratch):
     data = f"{data_root()}/sf0.001"
     raw, manifest = (read_table(spark, data, t) for t in ("invoice_lines", "workbook_files"))

@@ -1,5 +1,6 @@
 import datetime
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -76,3 +77,11 @@ def test_log_gamma_matches_the_standard_library():
     z = np.array([1e-3, 0.5, 1.0, 2.5, 6.9, 7.0, 30.0, 1234.5])
     got = models.log_gamma(z)
     assert all(abs(g - math.lgamma(v)) < 1e-9 * max(1.0, abs(math.lgamma(v))) for g, v in zip(got, z))
+
+
+def test_a_purchase_model_that_has_not_settled_is_an_error(spark):
+    # Made-up histories: repeat purchases, days to the last one, days observed.
+    rows = [(x, float(10 * x), 100.0) for x in range(5) for _ in range(4)]
+    histories = spark.createDataFrame(rows, "x long, t_x double, age double")
+    with pytest.raises(RuntimeError, match="no stable purchase model"):
+        models.fit_bgnbd(histories, max_rounds=2)

@@ -1,5 +1,7 @@
 """The physical plans stay distributed, pruned and free of Python evaluation."""
 
+import pytest
+
 from basketlens.plans import jobs
 
 from helpers import data_root
@@ -43,6 +45,34 @@ def test_counting_bad_amounts_reads_only_the_amounts(spark):
     assert "ReadSchema: struct<Quantity:string,UnitPrice:string>" in plan
 
 
+@pytest.mark.parametrize("job", [
+    jobs.match_cancellations, jobs.monthly_segment_history, jobs.monthly_revenue_by_segment, jobs.reconcile, jobs.campaign_targets,
+])
+def test_lines_are_read_once(spark, monkeypatch, job):
+    data, seen = f"{data_root()}/sf0.001", spark.sparkContext.accumulator(0)
+    raw = jobs.raw_lines(spark, data)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(jobs, "raw_lines", lambda *_: raw.mapInArrow(count, raw.schema))
+    job(spark, data).collect()
+    assert seen.value == raw.count()
+
+
+def test_full_refresh_has_no_pass_for_quality_alone(spark, monkeypatch):
+    def separate(raw):
+        raise AssertionError("the checks are counted while the raw copy is written")
+
+    monkeypatch.setattr("basketlens.operators.quality.quality_report", separate)
+    jobs.run_full_refresh(spark, f"{data_root()}/sf0.001")
+    checks = {r["check"]: r["lines"] for r in spark.table("quality_report").collect()}
+    assert checks["raw_lines"] == spark.table("raw_transactions").count()
+    assert checks["clean_lines"] == spark.table("clean_transactions").count()
+
+
 def test_summaries_without_scores_sort_no_customers(spark, monkeypatch):
     def tiles(*args):
         raise AssertionError("scores are not needed here")

@@ -13,6 +13,7 @@ from basketlens.sources.tables import (
     remove_old_versions,
     save_table,
     stored_copies,
+    unused_versions,
 )
 
 from golden import RAW, raw_frame
@@ -51,6 +52,24 @@ def test_old_versions_are_removed_and_the_current_one_kept(spark, scratch):
     assert remove_old_versions(spark, "t_old", root=scratch) == 0
 
 
+def test_other_column_types_replace_a_table_in_one_step(spark, scratch, monkeypatch):
+    save_table(spark.range(4), "t_types", root=scratch)
+    commands, run = [], spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (commands.append(text), run(text, *a, **k))[1])
+    save_table(spark.range(3).select(F.col("id").cast("string"), F.lit(1.5).alias("more")), "t_types", root=scratch)
+    assert [c.split("VIEW")[0] for c in commands] == ["CREATE OR REPLACE "]
+    assert spark.table("t_types").dtypes == [("id", "string"), ("more", "double")] and spark.table("t_types").count() == 3
+
+
+def test_copies_of_earlier_programs_are_listed_and_kept(spark, scratch, monkeypatch):
+    save_table(spark.range(4), "t_earlier", root=scratch)
+    save_table(spark.range(5), "t_earlier", root=scratch)
+    monkeypatch.setattr("basketlens.sources.tables._written", {})  # as if another program had written them
+    save_table(spark.range(6), "t_earlier", root=scratch)
+    assert remove_old_versions(spark, "t_earlier", root=scratch) == 0
+    assert len(unused_versions(spark, "t_earlier", root=scratch)) == 2 and spark.table("t_earlier").count() == 6
+
+
 def test_csv_round_trip_keeps_commas_quotes_spaces_and_nulls(spark, scratch):
     # Made-up descriptions with the characters a CSV writer must protect.
     rows = RAW[:3] + [
@@ -77,6 +96,11 @@ def test_stage_tables_and_error_mode(spark, scratch):
     with pytest.raises(TableExistsError):
         refresh.save_stage_tables(raw, mode="errorifexists", root=scratch, prefix="g_")
     assert spark.table("g_master_customer_analytics").count() == 7
+    # One table in the way is enough: nothing else is written.
+    save_table(spark.range(1), "h_master_customer_analytics", root=scratch)
+    with pytest.raises(TableExistsError):
+        refresh.save_stage_tables(raw, mode="errorifexists", root=scratch, prefix="h_")
+    assert not spark.catalog.tableExists("h_raw_transactions")
 
 
 def test_full_refresh_twice_gives_same_rows(spark, scratch):
