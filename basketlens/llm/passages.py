@@ -3,14 +3,13 @@
 1. Each document gives seeds: hashes of six words out of seven, the fourth left open.
    Whether a seed is used depends on its own hash alone, so both copies of a passage
    use the same ones whatever was edited around them.
-2. Every occurrence of a seed is joined to its first occurrence only, the one in the
-   document with the smallest id. A passage found in a million documents costs a
-   million rows, not their pairs.
-3. If the first document with a seed holds only part of a passage, it hides the others
-   that share the whole. So wherever every seed occurs elsewhere too, each run of
-   ``min_words`` words is also joined to its first occurrence: no exact repeat is lost.
-4. Each pair of documents with a common seed or run is compared word by word from the seed
-   outwards, across words that were changed, added or left out.
+2. Every occurrence of a seed is joined to the one before it and to the first of all, never
+   to all others. A passage found in a million documents costs a few million rows, not
+   their pairs.
+3. The matches of two documents are chained: a Fenwick tree finds, for each match, the best
+   chain of earlier matches in the same order on both sides, less the cost of the gap.
+4. The words around each chain are aligned, across words that were changed, added or left
+   out. An alignment goes on beyond the chain, so a seed that was joined elsewhere loses nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlens.llm.storage import stored
 from basketlens.llm.text import ALPHANUMERIC, LOWER, SpanHashes, find_words, mix, slices
@@ -29,10 +30,16 @@ from basketlens.llm.text import ALPHANUMERIC, LOWER, SpanHashes, find_words, mix
 SEED_PLACES = (0, 1, 2, 4, 5, 6)
 #: One in so many seeds is used. With a fifth of the words changed, 97% of 50-word and 99% of 60-word passages keep one.
 SAMPLING = 3
+#: Occurrences of one seed in a batch of documents that are joined across batches; further ones are joined within it.
+ACROSS = 16
 MIN_WORDS = 50
 #: Share of a passage's words that must agree, and the longest run of other words inside one.
 MIN_IDENTITY = 0.8
 MAX_GAP = 12
+#: What each word between two matches costs a chain, on either side.
+GAP_COST = 0.1
+#: Words around a chain that are aligned as well.
+MARGIN = 64
 
 
 def _fingerprints(text: Column) -> Column:
@@ -66,60 +73,142 @@ def find_seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return at, hashes[at]
 
 
-def _listed(hashes: list[np.ndarray], places: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
-    """One list of ``hash`` and ``at`` for each document."""
-    hashes, places, counts = (np.concatenate([np.zeros(n, np.int64), *x]) for n, x in ((0, hashes), (0, places), (1, counts)))
-    found = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places, pa.int32())], ["hash", "at"])
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), found)
+def _seed_rows(prints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and place of all seeds in a batch of fingerprints."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for part in slices(prints):
+        offsets = part.offsets // 2
+        at, hashes = find_seeds(part.data.view("<u2"), offsets)
+        doc = np.searchsorted(offsets, at, "right") - 1
+        found.append((hashes, doc + part.first, at - offsets[doc]))
+    hashes, doc, at = (np.concatenate(x) for x in zip(*found, strict=True))
+    return hashes, doc, at
 
 
-def _seeds(words: Column) -> Column:
-    """Seeds of a document (``hash``, ``at``) from its fingerprints."""
-
-    def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for prints in batches:
-            chosen, places, counts = [], [], []
-            for part in slices(prints):
-                offsets = part.offsets // 2
-                at, hashes = find_seeds(part.data.view("<u2"), offsets)
-                counts.append(np.diff(np.searchsorted(at, offsets)))
-                chosen.append(hashes.view(np.int64))
-                places.append(at - np.repeat(offsets[:-1], counts[-1]))
-            yield _listed(chosen, places, counts)
-
-    return F.arrow_udf(seeds, "array<struct<hash: bigint, at: int>>")(words)
-
-
-def _runs(words: Column, repeated: Column, length: int) -> Column:
-    """Runs of ``length`` words (``hash``, ``at``) in which no seed is missing from ``repeated``, the places of known seeds."""
-
-    def runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for prints, known in batches:
-            chosen, places, counts = [], [], []
-            for part in slices(prints):
-                offsets = part.offsets // 2
-                lists = known.slice(part.first, part.size)
-                single = np.zeros(offsets[-1] + 1, np.int64)
-                single[find_seeds(part.data.view("<u2"), offsets)[0] + 1] = 1
-                sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-                single[lists.flatten().to_numpy() + np.repeat(offsets[:-1], sizes) + 1] = 0
-                before = np.cumsum(single)
-                doc = np.repeat(np.arange(part.size), np.diff(offsets))
-                at = np.flatnonzero(doc[: max(0, len(doc) - length + 1)] == doc[length - 1 :])
-                at = at[before[at + max(0, length - SEED_PLACES[-1])] == before[at]]
-                counts.append(np.diff(np.searchsorted(at, offsets)))
-                chosen.append(SpanHashes(part.data)(2 * at, 2 * (at + length)).view(np.int64))
-                places.append(at - np.repeat(offsets[:-1], counts[-1]))
-            yield _listed(chosen, places, counts)
-
-    return F.arrow_udf(runs, "array<struct<hash: bigint, at: int>>")(words, repeated)
+def _occurrences(within: bool):
+    """Seeds of a batch to join across batches (``hash``, ``doc_id``, ``at``), or those joined ``within`` it.
 
+    A seed found in a large share of all documents has a bounded number of rows per batch to join.
+    """
 
-def _with_first(spots: DataFrame) -> DataFrame:
-    """``spots`` (``doc_id``, ``hash``, ``at``) that occur more than once, with the first: ``other_id`` and ``there``."""
-    first = spots.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    first = first.select("hash", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("there"))
-    return spots.join(first, "hash").select("doc_id", "at", "other_id", "there")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"]
+            rank = np.empty(len(ids), np.int64)
+            rank[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+            hashes, doc, at = _seed_rows(batch["words"])
+            order = np.lexsort((at, rank[doc], hashes))
+            hashes, doc, at = hashes[order], doc[order], at[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = hashes[1:] != hashes[:-1]
+            first = np.maximum.accumulate(np.where(new, np.arange(len(hashes)), 0))
+            far = np.arange(len(hashes)) - first >= ACROSS
+            if within:
+                i = np.flatnonzero(far)
+                columns = [ids.take(pa.array(doc[i])), at[i], ids.take(pa.array(doc[i - 1])), at[i - 1]]
+                names = ["doc_id", "at", "other_id", "there"]
+            else:
+                i = np.flatnonzero(~far)
+                columns, names = [hashes[i].view(np.int64), ids.take(pa.array(doc[i])), at[i]], ["hash", "doc_id", "at"]
+            arrays = [c if isinstance(c, pa.Array) else pa.array(c, pa.int64() if n == "hash" else pa.int32()) for c, n in zip(columns, names, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names)
+
+    return find
+
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """Places of common seeds: ``doc_id``, ``at``, and an earlier place ``there`` in ``other_id``."""
+    kind = dict(docs.dtypes)["doc_id"]
+    spots = docs.mapInArrow(_occurrences(within=False), f"hash long, doc_id {kind}, at int")
+    order = Window.partitionBy("hash").orderBy("doc_id", "at")
+    spot = F.struct("doc_id", "at")
+    joined = spots.withColumns({"last": F.lag(spot).over(order), "first": F.first(spot).over(order)}).where("last IS NOT NULL")
+    earlier = F.explode(F.array_distinct(F.array("last", "first")))
+    across = joined.select("doc_id", "at", earlier.alias("e")).select("doc_id", "at", F.col("e.doc_id").alias("other_id"), F.col("e.at").alias("there"))
+    return across.unionByName(docs.mapInArrow(_occurrences(within=True), f"doc_id {kind}, at int, other_id {kind}, there int"))
+
+
+def merge_matches(at: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Join matches that follow each other at the same distance: rows of start, end, other start and other end."""
+    order = np.lexsort((at, at - there))
+    at, there = at[order], there[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at - there) != 0) | (np.diff(at) > MAX_GAP)
+    last = np.append(np.flatnonzero(new)[1:], len(at)) - 1
+    blocks = np.stack([at[new], at[last] + 1, there[new], there[last] + 1], axis=1)
+    return blocks[np.lexsort((blocks[:, 2], blocks[:, 0]))]
+
+
+def chain(blocks: np.ndarray) -> list[list[int]]:
+    """Chains of blocks in ascending order on both sides, the best first; each block is in one chain.
+
+    ``blocks`` are sorted by start. A chain scores the words of its blocks, less GAP_COST
+    for each word between them. As that cost is a difference of places, the best chain to
+    continue is a maximum over all that end before a block: a prefix of a Fenwick tree.
+    """
+    rows = blocks.tolist()
+    if len(rows) == 1:
+        return [[0]]
+    ends = sorted({r[3] for r in rows})
+    place = {e: i + 1 for i, e in enumerate(ends)}
+    tree = [(0.0, -1)] * (len(ends) + 1)
+    starts_at = np.searchsorted(ends, blocks[:, 2], "right").tolist()
+    waiting = iter(sorted(range(len(rows)), key=lambda i: rows[i][1]))
+    ready, score, before = next(waiting, None), [0.0] * len(rows), [-1] * len(rows)
+    for i, (start, end, other_start, _) in enumerate(rows):
+        while ready is not None and rows[ready][1] <= start:
+            value = score[ready] + GAP_COST * (rows[ready][1] + rows[ready][3]), ready
+            at = place[rows[ready][3]]
+            while at < len(tree):
+                tree[at] = max(tree[at], value)
+                at += at & -at
+            ready = next(waiting, None)
+        at, best = starts_at[i], (0.0, -1)
+        while at:
+            best = max(best, tree[at])
+            at -= at & -at
+        gained = best[0] - GAP_COST * (start + other_start) if best[1] >= 0 else 0.0
+        score[i] = end - start + max(0.0, gained)
+        before[i] = best[1] if gained > 0 else -1
+    chains, used = [], set()
+    for i in sorted(range(len(rows)), key=lambda i: -score[i]):
+        found = []
+        while i >= 0 and i not in used:
+            used.add(i)
+            found.append(i)
+            i = before[i]
+        if found:
+            chains.append(found[::-1])
+    return chains
+
+
+_CHAIN = "struct<low: int, other_low: int, size: int, other_size: int, at: array<int>, there: array<int>>"
+
+
+def _chains(matches: Column) -> Column:
+    """Chains of two documents' matches, each with the words to align and the places of its blocks in them."""
+
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            rows = []
+            for row in lists:
+                at, there = (row.values.field(i).to_numpy() for i in range(2))
+                blocks, found = merge_matches(at, there), []
+                for members in chain(blocks):
+                    part = blocks[members]
+                    low, other_low = (max(0, int(part[0, i]) - MARGIN) for i in (0, 2))
+                    found.append(
+                        {
+                            "low": low, "other_low": other_low,
+                            "size": int(part[-1, 1]) + MARGIN - low, "other_size": int(part[-1, 3]) + MARGIN - other_low,
+                            "at": (part[:, 0] - low).tolist(), "there": (part[:, 2] - other_low).tolist(),
+                        }
+                    )
+                rows.append(found)
+            ints = [(n, pa.int32()) for n in ("low", "other_low", "size", "other_size")]
+            yield pa.array(rows, pa.list_(pa.struct([*ints, ("at", pa.list_(pa.int32())), ("there", pa.list_(pa.int32()))])))
+
+    return F.arrow_udf(find, f"array<{_CHAIN}>")(matches)
 
 
 def _same_run(a: np.ndarray, b: np.ndarray) -> int:
@@ -213,56 +302,72 @@ def fewest_cover(spans: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
         chosen.append(furthest)
     return chosen
 
-
 _FIELDS = ["start", "end", "other_start", "other_end", "same_words"]
 
 
-def _passages(words: Column, other_words: Column, seeds: Column, min_words: int) -> Column:
+def _align(words: Column, other_words: Column, at: Column, there: Column, min_words: int) -> Column:
+    """Passages in two stretches of words that have the same words at ``at`` and ``there``."""
+
     def find(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for here, there, matches in batches:
+        for columns in batches:
             rows = []
-            for a, b, row in zip(here, there, matches, strict=True):
-                a, b = (np.frombuffer(x.as_py(), "<u2") for x in (a, b))
-                x, y = (row.values.field(i).to_numpy() for i in range(2))
-                kept = compare(a, b, list(zip(x.tolist(), y.tolist(), strict=True)), min_words)
-                widest = [dict(zip(_FIELDS, p, strict=True)) for p in fewest_cover(kept)]
-                rows.append(widest)
+            for a, b, x, y in zip(*columns, strict=True):
+                a, b = (np.frombuffer(v.as_py(), "<u2") for v in (a, b))
+                rows.append([dict(zip(_FIELDS, p, strict=True)) for p in compare(a, b, list(zip(x.as_py(), y.as_py(), strict=True)), min_words)])
             yield pa.array(rows, pa.list_(pa.struct([(f, pa.int32()) for f in _FIELDS])))
 
-    return F.arrow_udf(find, f"array<struct<{', '.join(f'{f}: int' for f in _FIELDS)}>>")(words, other_words, seeds)
+    return F.arrow_udf(find, f"array<struct<{', '.join(f'{f}: int' for f in _FIELDS)}>>")(words, other_words, at, there)
+
+
+def _widest(passages: Column, schema: str) -> Column:
+    """The fewest of a document's passages that cover the same words, those with the smallest ``other_id`` if equal."""
+
+    def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            names = [field.name for field in lists.type.value_type]
+            rows = [[dict(zip(names, p, strict=True)) for p in fewest_cover([tuple(d.values()) for d in row])] for row in lists.to_pylist()]
+            yield pa.array(rows, lists.type)
+
+    return F.arrow_udf(choose, schema)(passages)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of ``docs`` that an earlier document (by ``doc_id``) also has.
+    """Passages of ``docs`` that also occur earlier: in a document with a smaller ``doc_id``, or further up in the same one.
 
     One row per passage: ``doc_id``, its ``start`` and ``end`` in words,
     ``other_id`` with ``other_start`` and ``other_end``, and ``same_words``.
     Words are runs of letters and digits in lower case. Null and short texts
-    have no passages; neither have rows without an id. A document's repeats of
-    its own passages are not listed.
+    have no passages; neither have rows without an id. Rows that repeat an id are not
+    told apart. Other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", _fingerprints(F.col("text")).alias("words"))
     docs = stored(docs, "words")
-    seeds = stored(_with_first(docs.select("doc_id", F.inline(_seeds(F.col("words"))))), "seeds")
-    repeated = docs.join(seeds.groupBy("doc_id").agg(F.collect_list("at").alias("repeated")), "doc_id", "left")
-    known = F.coalesce("repeated", F.array().cast("array<int>"))
-    runs = _with_first(repeated.select("doc_id", F.inline(_runs(F.col("words"), known, min_words)))).where("doc_id > other_id")
-    # Runs that overlap at the same distance belong to one passage; the first of them will do.
-    nearby = runs.groupBy("doc_id", "other_id", F.expr("at - there"), F.floor(F.col("at") / min_words))
-    runs = nearby.agg(F.min(F.struct("at", "there")).alias("run")).select("doc_id", "run.at", "other_id", "run.there")
-    shared = seeds.where("doc_id > other_id").unionByName(runs)
-    pairs = shared.groupBy("doc_id", "other_id").agg(F.collect_list(F.struct("at", "there")).alias("seeds"))
-    words = docs.select("doc_id", "words")
+    pairs = _matches(docs).groupBy("doc_id", "other_id").agg(F.collect_list(F.struct("at", "there")).alias("matches"))
+    chains = stored(pairs.select("doc_id", "other_id", F.explode(_chains(F.col("matches"))).alias("c")).select("doc_id", "other_id", "c.*"), "chains")
+    # Only the words around a chain travel, two bytes each.
+    part = lambda low, size: F.substring("words", 2 * F.col(low) + 1, 2 * F.col(size))
+    mine = chains.join(docs, "doc_id").withColumn("words", part("low", "size"))
     others = docs.select(F.col("doc_id").alias("other_id"), F.col("words").alias("other_words"))
-    found = pairs.join(words, "doc_id").join(others, "other_id")
-    return found.select(
-        "doc_id", "other_id", F.inline(_passages(F.col("words"), F.col("other_words"), F.col("seeds"), min_words))
+    both = mine.withColumnRenamed("words", "mine").join(others.withColumnRenamed("other_words", "words"), "other_id")
+    both = both.withColumn("other_words", part("other_low", "other_size"))
+    found = both.select(
+        "doc_id", "other_id", "low", "other_low", F.inline(_align(F.col("mine"), F.col("other_words"), F.col("at"), F.col("there"), min_words))
+    )
+    shifted = found.select(
+        "doc_id", "other_id", *((F.col(f) + F.col("other_low" if f.startswith("other") else "low")).alias(f) for f in _FIELDS[:4]), "same_words"
+    )
+    # A text that is compared with itself must not be found to repeat itself in place.
+    shifted = shifted.where("doc_id <> other_id OR other_start < start")
+    passage = F.struct("start", "end", "other_id", *_FIELDS[2:])
+    passages = shifted.groupBy("doc_id").agg(F.collect_set(passage).alias("passages"))
+    return passages.select("doc_id", F.inline(_widest(F.col("passages"), dict(passages.dtypes)["passages"]))).select(
+        "doc_id", "other_id", *_FIELDS
     )
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with each passage cut from every text but the first that has it; other rows unchanged."""
-    spans = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
 
     def cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for texts, lists in batches:
@@ -278,7 +383,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
                     done.append(part.data[low:high][keep].tobytes().decode())
             yield pa.array(done, pa.string())
 
-    shorter = F.arrow_udf(cut, "string")(F.col("text"), F.col("spans"))
-    joined = docs.join(spans.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(shorter)
+    shorter = F.arrow_udf(cut, "string")(F.col("text"), F.col("__spans"))
+    joined = docs.join(spans.withColumnRenamed("doc_id", "__cut_id"), F.col("doc_id") == F.col("__cut_id"), "left")
+    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(shorter)
     return joined.withColumn("text", text).select(docs.columns)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.storage import stored
 from basketlens.llm.text import ALPHANUMERIC, LOWER, Slice, SpanHashes, find_words, slices
 
 #: At most this many labelled rows are fitted, chosen by a hash of their id.
@@ -165,29 +166,30 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Toxi
 
     Beyond ``max_rows``, the rows with the lowest hash of their id are used.
     Without labels of both kinds, every text scores the share of toxic labels,
-    or 0 without any label.
+    or 0 without any label. Rows that repeat count again. Other columns are ignored.
     """
     sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    table = sample.select(_distinct_words(F.col("text")).alias("words"), F.col("toxic").cast("double")).toArrow()
+    words = _distinct_words(F.col("text")).alias("words")
+    sample = stored(sample.select(F.monotonically_increasing_id().alias("row"), F.col("toxic").cast("double"), words), "labelled")
+    labels = sample.select("row", "toxic").toArrow().sort_by("row")
     identity = np.unique(_hashes_of(IDENTITY_TERMS.split()))
-    y = table["toxic"].to_numpy()
-    lists = table["words"].combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy()) if len(y) else np.zeros(0, np.int64)
-    hashes = lists.flatten().to_numpy().view(np.uint64) if len(y) else identity[:0]
+    y = labels["toxic"].to_numpy()
     if not len(y) or y.min() == y.max():
         share = np.clip(y.mean() if len(y) else 0.0, 1e-9, 1 - 1e-9)
         return ToxicityModel(identity, np.zeros(len(identity)), float(np.log(share / (1 - share))))
 
-    vocabulary, column, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    # Words that toxic texts use about as often as others cannot tell them apart.
-    toxic_counts = np.bincount(column, np.repeat(y, sizes), len(vocabulary))
-    spread = np.sqrt(counts * y.mean() * (1 - y.mean()))
-    telling = np.abs(toxic_counts - counts * y.mean()) > 1.5 * spread
-    keep = (telling & (counts >= 3)) | np.isin(vocabulary, identity)
-    words = np.union1d(vocabulary[keep], identity)
-    kept = keep[column]
-    row = np.repeat(np.arange(len(y)), sizes)[kept]
-    x = _Rows(row, np.searchsorted(words, hashes[kept]), np.ones(kept.sum()), len(y))
+    # Words that toxic texts use about as often as others cannot tell them apart. They are most of all words, and
+    # stay on the executors.
+    share = float(y.mean())
+    used = sample.select("row", "toxic", F.explode("words").alias("word"))
+    counts = used.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
+    telling = F.abs(F.col("toxic") - F.col("n") * share) > 1.5 * F.sqrt(F.col("n") * share * (1 - share))
+    kept = counts.where((telling & (F.col("n") >= 3)) | F.col("word").isin(identity.view(np.int64).tolist())).select("word")
+    found = used.select("row", "word").join(kept, "word").toArrow()
+    row = np.searchsorted(labels["row"].to_numpy(), found["row"].to_numpy())
+    hashes = found["word"].to_numpy().view(np.uint64)
+    words = np.union1d(hashes, identity)
+    x = _Rows(row, np.searchsorted(words, hashes), np.ones(len(row)), len(y))
     swaps = _counterfactuals(x, dict(zip(words.tolist(), range(len(words)), strict=True)))
 
     # First find the words that matter, then fit those without the shrinkage that found them.

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from basketlens.llm import mixing, near_duplicates, passages, toxicity
 
@@ -74,6 +76,50 @@ def test_earlier_parts_hide_no_whole_passage(spark):
     assert {(r.doc_id, r.other_id, r.start, r.end, r.same_words) for r in found} == want
 
 
+def test_edited_passages_are_found_though_earlier_documents_hold_their_parts(spark):
+    # Made-up words. Each passage of 60 has an edited copy with six other words; two documents hold 32 of its words each.
+    draw, rows = random.Random(9), []
+    for i in range(0, 1200, 6):
+        passage = [f"p{i}x{j}" for j in range(60)]
+        changed = draw.sample(range(60), 6)
+        edited = ["new" if j in changed else w for j, w in enumerate(passage)]
+        order = [passage[:32], passage[28:], passage] if i % 12 else [passage, passage[:32], passage[28:]]
+        for k, middle in enumerate([*order, edited]):
+            rows.append((i + k, " ".join([f"a{i + k}x{j}" for j in range(30)] + middle + [f"b{i + k}x{j}" for j in range(30)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found if r.doc_id % 6 == 3 and r.end - r.start >= 50}) >= 0.95 * 200
+
+
+def test_repeats_within_a_document_and_common_passages_are_cut(spark):
+    shared = [f"s{j}" for j in range(70)]
+    rows = [(i, [f"a{i}x{j}" for j in range(20)] + shared) for i in range(60)] + [(99, [f"c{j}" for j in range(30)] * 40), (98, [f"t{j}" for j in range(60)] * 2)]
+    docs = spark.createDataFrame([(i, " ".join(w), 1, 2) for i, w in rows], "doc_id long, text string, spans int, cut_id int")
+    left = {r.doc_id: len(r.text.split()) for r in passages.cut_repeated_passages(docs).collect()}
+    assert left[0] == 90 and all(left[i] == 20 for i in range(1, 60))
+    assert left[98] == 60 and left[99] == 30
+
+
+def brute_chain(blocks):
+    """The score of the best chain, by trying every block before every other."""
+    best = []
+    for i, (start, end, other, _) in enumerate(blocks):
+        gains = [best[j] - passages.GAP_COST * (start - e + other - f) for j, (_, e, _, f) in enumerate(blocks[:i]) if e <= start and f <= other]
+        best.append(end - start + max([0.0, *gains]))
+    return max(best)
+
+
+def test_chains_score_as_by_trying_all(spark):
+    draw = random.Random(2)
+    for _ in range(200):
+        places = sorted({(draw.randrange(90), draw.randrange(90)) for _ in range(draw.randrange(1, 25))})
+        blocks = passages.merge_matches(*(np.array(x) for x in zip(*places, strict=True)))
+        chains = passages.chain(blocks)
+        assert sorted(i for c in chains for i in c) == list(range(len(blocks)))
+        rows = blocks[chains[0]].tolist()
+        score = sum(r[1] - r[0] for r in rows) - passages.GAP_COST * sum(b[0] - a[1] + b[2] - a[3] for a, b in zip(rows, rows[1:]))
+        assert abs(score - brute_chain(blocks.tolist())) < 1e-6
+
+
 def test_mix_follows_targets(corpus, odd_docs):
     docs = corpus["documents"]
     rows = mixing.mix_report(docs).collect()
