@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from basketlens.llm.text import Slice
+from basketlens.llm.text import NOT_SPACE, Slice, find_pieces, slices
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -32,6 +34,13 @@ _ALPHABET = _byte_alphabet()
 _PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
+def _is_divided(token: dict) -> bool:
+    """Whether an added token, such as ``</s>``, lies in several pieces or takes neighbours into account."""
+    (part,) = slices(pa.array([token["content"]]))
+    inside = len(find_pieces(part, with_space=False).start) > 1 or not NOT_SPACE[part.data].all()
+    return inside or any(token.get(rule) for rule in ("single_word", "lstrip", "rstrip"))
+
+
 class PieceEncoder:
     """Encodes pieces cut by ``text.find_pieces``: plain words straight by the merge model, others in full."""
 
@@ -40,6 +49,21 @@ class PieceEncoder:
         self._merge = self._tokenizer.model.tokenize
         self._lower = '"Lowercase"' in definition
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        added = json.loads(definition).get("added_tokens") or []
+        self._divided = [token["content"].encode() for token in added if _is_divided(token)]
+
+    def whole_texts(self, part: Slice) -> np.ndarray:
+        """Documents to encode in full, because pieces would not give their tokens."""
+        raw, found = part.data.tobytes(), [wide_space(part)]
+        if self._lower:
+            raw = raw.lower()
+        for token in self._divided:
+            at, places = raw.find(token.lower() if self._lower else token), []
+            while at >= 0:
+                places.append(np.searchsorted(part.offsets, at, "right") - 1)
+                at = raw.find(token.lower() if self._lower else token, int(part.offsets[places[-1] + 1]))
+            found.append(np.array(places, np.int64))
+        return np.unique(np.concatenate(found))
 
     def full(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.pieces import PieceEncoder, load_tokenizer, wide_space
+from basketlens.llm.pieces import PieceEncoder, load_tokenizer
 from basketlens.llm.text import Slice, SpanHashes, find_pieces, slices
 
 #: Distinct pieces whose token counts a task remembers before it starts afresh.
@@ -51,7 +51,7 @@ def _count(part: Slice, encode: PieceEncoder, whole: frozenset[bytes], known: di
     counts = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[which]
     sums = np.concatenate([[0], np.cumsum(counts)])[pieces.first]
     total = np.diff(sums)
-    for doc in wide_space(part):
+    for doc in encode.whole_texts(part):
         text = raw[part.offsets[doc] : part.offsets[doc + 1]].decode()
         total[doc] = len(encode.full([text])[0])
     if len(known) > MEMORY_PIECES:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketlens.llm.pieces import PieceEncoder, wide_space
+from basketlens.llm.pieces import PieceEncoder
 from basketlens.llm.text import Slice, SpanHashes, find_pieces, slices
 from basketlens.session import run_folder
 
@@ -68,7 +68,7 @@ def _encode(part: Slice, encode: PieceEncoder, known: dict[int, bytes], end_id:
     cuts = np.concatenate([place, [len(ids)]])[pieces.first]
     lengths = np.diff(cuts) + 1
     ids = np.insert(ids, cuts[1:], np.array(end_id, kind))
-    if len(odd := wide_space(part)):
+    if len(odd := encode.whole_texts(part)):
         documents = np.split(ids, np.cumsum(lengths)[:-1])
         for doc in odd:
             text = raw[part.offsets[doc] : part.offsets[doc + 1]].decode()
@@ -78,6 +78,18 @@ def _encode(part: Slice, encode: PieceEncoder, known: dict[int, bytes], end_id:
     return ids, lengths
 
 
+def read_sequence(path: str | os.PathLike, number: int) -> np.ndarray:
+    """Ids of one sequence of a ``.tokens.arrow`` file, counted from 0, without its padding.
+
+    The file is mapped into memory, and only the pages of this sequence are read.
+    """
+    with pa.memory_map(os.fspath(path)) as source:
+        batch = ipc.open_file(source).get_batch(number // BATCH_SEQUENCES)
+        row = batch.slice(number % BATCH_SEQUENCES, 1)
+        ids, mask = (row[c].flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask"))
+        return ids[mask]
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,

@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from basketlens.llm import mixing, near_duplicates, passages, toxicity
+from basketlens.llm import mixing, near_duplicates, passages, token_files, toxicity
 
 
 def grams(text):
@@ -154,7 +155,33 @@ def test_labelled_texts_are_a_bounded_sample_of_whole_rows(spark):
     assert len({r.doc_id for r in toxicity.labelled_texts(docs, labels, 10).collect()}) == 10
 
 
-def test_pipeline_runs_every_stage(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    rows = corpus_pipeline.run(spark, folder).collect()
-    assert rows and {"doc_id", "start", "n_tokens"} <= set(rows[0].asDict())
+def test_each_stage_keeps_what_it_should(spark, tmp_path, tokenizers):
+    # Made-up documents: clean ones, insults, copies with one other word, and texts that hold a benchmark item.
+    text = lambda i, n=60: " ".join(f"w{i}x{j}" for j in range(n))
+    item = text("item", 12)
+    rows = {i: text(i) for i in range(40)} | {100 + i: f"{text(100 + i, 5)} you idiot {text(200 + i, 5)}" for i in range(30)}
+    rows |= {200 + i: text(i) + " end" for i in range(5)} | {300 + i: f"{text(300 + i, 9)} {item} tail" for i in range(5)} | {400: None, 401: ""}
+    docs = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in rows.items()]
+    tables = {
+        "documents": spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long"),
+        "labels": spark.createDataFrame([(i, 1, int(100 <= i < 130)) for i in rows], "doc_id long, quality int, toxic int"),
+        "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    stages, ids = dict(corpus_pipeline.STAGES), lambda df: {r.doc_id for r in df.collect()}
+    left = tables["documents"]
+    for name, gone in (("toxicity", range(100, 130)), ("near_duplicates", range(200, 205)), ("decontamination", range(300, 305))):
+        kept = stages[name](spark, left, str(tmp_path))
+        assert kept.columns == left.columns and ids(left) - ids(kept) == set(gone), name
+        left = kept.cache()
+    # Two sources of 20 documents each get 150% of all words, by 5 to 2 but no more than twice their own: 2 and 1 times.
+    mixed = stages["mixing"](spark, left, str(tmp_path)).cache()
+    taken = Counter(r.doc_id for r in mixed.collect())
+    assert taken == Counter({i: 1 + (i % 2 == 0) for i in range(40)})
+    encode = Tokenizer.from_file(os.path.join(tokenizers, token_files.DEFAULT_TOKENIZER)).encode
+    start = 0
+    for row in sorted(stages["token_files"](spark, mixed, str(tmp_path)).collect(), key=lambda r: r.start):
+        assert (row.start, row.n_tokens) == (start, len(encode(rows[row.doc_id], add_special_tokens=False).ids) + 1)
+        start += row.n_tokens
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == taken.total()
