@@ -62,6 +62,10 @@ class TestSuffixes:
         return cls(item_ids, vocabulary, np.append(words + 1, 0), item, first, starts, windows[starts])
 
 
+#: Matching places that are held at once.
+PAIRS = 1 << 18
+
+
 def _suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     """Start positions in the order of their first ``depth`` words, by prefix doubling."""
     rank, reach = words.astype(np.int64), 1
@@ -88,8 +92,12 @@ def _bound(text: np.ndarray, order: np.ndarray, low, high, depth: int, wanted, a
     return low
 
 
-def _search(text: np.ndarray, order: np.ndarray, tests: TestSuffixes) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a text position and a test suffix that agree on the suffix's window."""
+def _search(text: np.ndarray, order: np.ndarray, tests: TestSuffixes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of a text position and a test suffix that agree on the suffix's window, some PAIRS at a time.
+
+    Each suffix has a range of the suffix array. Where a text and an item repeat the same
+    words, the ranges hold many times more pairs than either has words.
+    """
     suffix, low = np.arange(len(tests.starts)), np.zeros(len(tests.starts), np.int64)
     high = np.full(len(suffix), len(order))
     done = []
@@ -102,9 +110,11 @@ def _search(text: np.ndarray, order: np.ndarray, tests: TestSuffixes) -> tuple[n
         done.append((suffix[ended], low[ended], high[ended]))
         suffix, low, high = suffix[~ended], low[~ended], high[~ended]
     suffix, low, high = (np.concatenate(x) for x in zip(*done, strict=True))
-    sizes = high - low
-    at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
-    return order[at], np.repeat(tests.starts[suffix], sizes)
+    cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // PAIRS)) + 1
+    for suffix, low, high in zip(*(np.split(x, cuts) for x in (suffix, low, high)), strict=True):
+        sizes = high - low
+        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(low, sizes)
+        yield order[at], np.repeat(tests.starts[suffix], sizes)
 
 
 def _shard_matches(part: Slice, tests: TestSuffixes):
@@ -136,10 +146,12 @@ def _shard_matches(part: Slice, tests: TestSuffixes):
     origin = np.zeros(len(text), np.int64)
     origin[place] = source
 
-    at, test = _search(text, _suffix_array(text[: len(text) - depth], depth), tests)
     # Keep the leftmost start of each match and extend it to the right.
-    inner = (at > 0) & (test > tests.item_first[tests.item[test]]) & (text[at - 1] == tests.words[test - 1])
-    at, test = at[~inner], test[~inner]
+    leftmost = []
+    for at, test in _search(text, _suffix_array(text[: len(text) - depth], depth), tests):
+        inner = (at > 0) & (test > tests.item_first[tests.item[test]]) & (text[at - 1] == tests.words[test - 1])
+        leftmost.append((at[~inner], test[~inner]))
+    at, test = (np.concatenate(x) for x in zip(*leftmost, strict=True))
     length = np.zeros(len(at), np.int64)
     left = tests.item_first[tests.item[test] + 1] - test
     growing = np.arange(len(at))

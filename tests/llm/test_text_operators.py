@@ -3,14 +3,17 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlens.llm import decontamination, lattice_model, repetition, secret_scan, token_counts, token_files
 from basketlens.llm.pieces import load_tokenizer
+from basketlens.llm.text import slices
 from basketlens.session import run_folder
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -153,3 +156,18 @@ def test_lattice_sums_all_segmentations():
 def test_digest_of_no_items(odd_docs, corpus):
     report = decontamination.contamination_report(odd_docs, corpus["benchmark"].limit(0))
     assert {r.items_sha256 for r in report.collect()} == {hashlib.sha256(b"").hexdigest()}
+
+
+def test_repetitive_texts_take_memory_in_proportion():
+    def peak(words):
+        tests = decontamination.TestSuffixes.build(["1"], ["same " * (words // 4)], 10)
+        (part,) = slices(pa.array(["same " * words]))
+        tracemalloc.start()
+        counts, (_, _, start, _, length) = decontamination._shard_matches(part, tests)
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert counts[0] == words and length.max() == words // 4 and len(start) < 2 * words
+        return used
+
+    peak(1000)  # the first call also builds tables of its own
+    assert peak(16000) < 2.5 * peak(8000)
