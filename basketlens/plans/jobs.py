@@ -23,8 +23,11 @@ from basketlens.operators import (
     models,
     products,
     quality,
+    reach,
     reports,
     rfm,
+    sequences,
+    shifts,
 )
 from basketlens.plans import incremental, refresh
 from basketlens.schemas import MASTER_SCHEMA
@@ -445,3 +448,17 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report after each loading month, stored in one table for each data folder."""
     table = f"quality_history_{zlib.crc32(data_dir.encode()):08x}"
     return refresh.record_quality(raw_lines(spark, data_dir), table)
+
+
+def next_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.next_purchase_patterns(clean_lines(spark, data_dir))
+
+
+def product_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.product_shifts(clean_lines(spark, data_dir).checkpoint(eager=True))
+
+
+def customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active in the 90 days up to each day, from summaries stored for each data folder."""
+    table = f"customer_summaries_{zlib.crc32(data_dir.encode()):08x}"
+    return refresh.summarise_customers(raw_lines(spark, data_dir), table)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.parsing import timestamp_ntz_literal
-from basketlens.operators import cleaning, customers, history, quality, rfm
+from basketlens.operators import cleaning, customers, history, quality, reach, rfm
 from basketlens.schemas import MASTER_COLUMNS
-from basketlens.sources.tables import TableExistsError, export_csv, save_table
+from basketlens.sources.tables import TableExistsError, append_to_table, export_csv, save_table
 
 log = logging.getLogger(__name__)
 
@@ -167,6 +167,22 @@ def record_quality(raw: DataFrame, table: str, root: str | None = None) -> DataF
     return spark.table(table)
 
 
+def summarise_customers(raw: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    """Add the lines loaded since the last call to the customer summaries in ``table``, and report active customers.
+
+    The summaries say up to which load they reach. Lines of that load itself are
+    added again, which changes nothing.
+    """
+    spark = raw.sparkSession
+    last = raw.agg(F.max("loaded_at")).first()[0]
+    if spark.catalog.tableExists(table):
+        summarised = spark.table(table).agg(F.max("loaded_at")).first()[0]
+        raw = raw.where(F.col("loaded_at") >= timestamp_ntz_literal(summarised)) if summarised else raw
+    found = reach.customer_summaries(cleaning.clean_transactions(raw))
+    append_to_table(found.withColumn("loaded_at", timestamp_ntz_literal(last)), table, root)
+    return reach.active_customers_by_day(spark.table(table))
+
+
 def upsert_customer_master(stored: str, fresh: DataFrame, snapshot_at, root: str | None = None) -> DataFrame:
     """Merge a fresh master into the stored master table ``stored`` and return the result.
 

@@ -78,6 +78,19 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", root: str | No
     return rows
 
 
+def append_to_table(df: DataFrame, name: str, root: str | None = None) -> None:
+    """Add the rows of ``df`` to the named table, which is stored first if it does not exist.
+
+    Files written before stay as they are. A write that fails adds nothing.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.write.mode("append").parquet(_current_folder(spark, name))
+        spark.catalog.refreshTable(name)
+    else:
+        save_table(df, name, root=root)
+
+
 def _table_folder(spark: SparkSession, name: str, root: str | None) -> str:
     return f"{(root or tables_root(spark)).rstrip('/')}/{name.replace('.', '/')}"
 
