@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from basketlens.llm.text import Slice, byte_set, find_words, slices
 
 MIN_LOG10_GUESSES = 10.0
+#: Words of the corpus that the dictionary holds.
+DICTIONARY_WORDS = 20_000
 KINDS = ("assign", "access", "hex", "guess")
 
 ASSIGNMENT = re.compile(
@@ -33,6 +35,7 @@ CONTEXT = re.compile(
     r"""|(?P<header>authorization:\x20*(?:bearer|basic)\x20+)|(?P<url>[a-z]://[^\s:/@]*:)(?=[^\s/]+@)""",
     re.ASCII | re.IGNORECASE,
 )
+_CONTEXT_JAVA = "(?i)" + CONTEXT.pattern.replace("?P<", "?<")
 #: A value ends at its own closing quote, else at white space; in a URL at the last @ before the path.
 QUOTED = re.compile(r"""(["'])((?:(?!\1)[^\\]|\\.)*+)\1""", re.DOTALL)
 UNQUOTED = re.compile(r"""["']?(\S+)""")
@@ -158,6 +161,20 @@ def _scan(part: Slice, ranks: dict[str, int], least: float, whole: bool) -> Iter
         yield _find(raw.decode(), [(points(a), points(b)) for a, b in zip(*places, strict=True)], ranks, least, whole)
 
 
+def corpus_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``count`` words that most documents use, most common first, after those that guessing tools try first.
+
+    Documents with a credential context are left out, so that a leaked value does not
+    become a common word through copies of its document. So are words of one document only
+    and those of fewer than 3 or more than 24 letters. The result is bounded by ``count``.
+    """
+    plain = docs.where(~F.col("text").rlike(_CONTEXT_JAVA))
+    words = plain.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
+    used = words.where(F.length("word").between(3, 24)).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    ranked = used.where("documents > 1").orderBy(F.desc("documents"), "word").limit(count)
+    return COMMON_WORDS + [r.word for r in ranked.collect()]
+
+
 def secrets(
     text: Column, words: list[str] = COMMON_WORDS, min_log10_guesses: float = MIN_LOG10_GUESSES, whole: bool = False
 ) -> Column:
@@ -181,9 +198,13 @@ def secrets(
     return F.arrow_udf(scan, "array<struct<kind: string, start: int, end: int, log10_guesses: double>>")(text)
 
 
-def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret span of ``text`` replaced by ``mark``; overlapping spans become one."""
-    spans = F.transform(secrets(F.col("text"), whole=True), lambda s: F.struct(s["start"], s["end"]))
+def redact(docs: DataFrame, mark: str = "[SECRET]", words: list[str] | None = None) -> DataFrame:
+    """``docs`` with every secret span of ``text`` replaced by ``mark``; overlapping spans become one.
+
+    ``words`` is the dictionary, by default that of :func:`corpus_words`.
+    """
+    words = corpus_words(docs) if words is None else words
+    spans = F.transform(secrets(F.col("text"), words, whole=True), lambda s: F.struct(s["start"], s["end"]))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
     between = lambda low, high: F.substring("text", low + 1, F.greatest(high - low, F.lit(0)))
     joined = F.aggregate(
@@ -201,8 +222,11 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """Per document: counts by pattern, a digest of the pattern spans, and all spans as text."""
-    found = docs.select("doc_id", secrets(F.col("text")).alias("found"))
+    """Per document: counts by pattern, a digest of the pattern spans, and all spans as text.
+
+    Values are scored with the corpus's own common words.
+    """
+    found = docs.select("doc_id", secrets(F.col("text"), corpus_words(docs)).alias("found"))
     label = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
     joined = lambda spans: F.concat_ws(",", F.transform(spans, label))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")

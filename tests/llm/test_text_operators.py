@@ -106,6 +106,16 @@ def test_whole_values_are_found(spark):
     assert by_id(secret_scan.redact(docs), "text") == {i: (clean,) for i, clean in enumerate(rows.values())}
 
 
+def test_words_that_the_corpus_uses_are_no_secrets(spark):
+    # All credentials here are made up for the test. The copied one is no word, though many documents have it.
+    texts = ["Read the documentation first", "More documentation"] + ["credentials: documentation"] + ["pwd: kvozhtrwmqpa"] * 9 + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert secret_scan.corpus_words(docs) == secret_scan.COMMON_WORDS + ["documentation"]
+    got = by_id(secret_scan.secret_report(docs), "spans")
+    assert {i for i, (spans,) in got.items() if spans} == set(range(3, 12))
+    assert secret_scan.corpus_words(docs.limit(0)) == secret_scan.COMMON_WORDS
+
+
 def test_guess_costs():
     ranks = {w: i for i, w in enumerate(secret_scan.COMMON_WORDS, 1)}
     cost = lambda v: secret_scan.log10_guesses(v, ranks)
