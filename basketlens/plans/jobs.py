@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from basketlens.operators import (
     cancellations,
     cleaning,
+    clusters,
     cohorts,
     customers,
+    forecast,
     history,
     measures,
     models,
@@ -462,3 +464,11 @@ def customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers active in the 90 days up to each day, from summaries stored for each data folder."""
     table = f"customer_summaries_{zlib.crc32(data_dir.encode()):08x}"
     return refresh.summarise_customers(raw_lines(spark, data_dir), table)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(clean_lines(spark, data_dir))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.customer_clusters(rfm.rfm_segments(profile(spark, data_dir)))
