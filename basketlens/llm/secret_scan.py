@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.storage import stored
 from basketlens.llm.text import Slice, byte_set, find_words, slices
 
 MIN_LOG10_GUESSES = 10.0
@@ -171,7 +172,14 @@ def corpus_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
     plain = docs.where(~F.col("text").rlike(_CONTEXT_JAVA))
     words = plain.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))).alias("word"))
     used = words.where(F.length("word").between(3, 24)).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    ranked = used.where("documents > 1").orderBy(F.desc("documents"), "word").limit(count)
+    used = stored(used.where("documents > 1").withColumn("level", F.floor(F.log2("documents"))), "words")
+    # Words below the level that completes the dictionary never leave their tasks.
+    least, found = 0, 0
+    for level in sorted(used.groupBy("level").count().collect(), reverse=True):
+        least, found = level["level"], found + level["count"]
+        if found >= count:
+            break
+    ranked = used.where(F.col("level") >= least).orderBy(F.desc("documents"), "word").limit(count)
     return COMMON_WORDS + [r.word for r in ranked.collect()]
 
 
