@@ -457,7 +457,8 @@ def next_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shifts.product_shifts(clean_lines(spark, data_dir).checkpoint(eager=True))
+    lines_needed = clean_lines(spark, data_dir).select("StockCode", "InvoiceDate", "Quantity", "UnitPrice")
+    return shifts.product_shifts(lines_needed.checkpoint(eager=True))
 
 
 def customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
