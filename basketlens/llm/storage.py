@@ -1,18 +1,5 @@
 """Intermediate tables that several later steps read."""
 
-from __future__ import annotations
+from basketlens.session import stored
 
-from pyspark.sql import DataFrame
-
-from basketlens.session import run_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below the shared folder and read it back.
-
-    This cuts the lineage at a copy that survives lost executors, and gives the
-    optimizer the table's real size.
-    """
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["stored"]

@@ -108,3 +108,14 @@ def test_files_that_hold_half_of_another(spark):
         ("x", "z", 4, 2, 0.5, 6.0),
         ("z", "x", 4, 2, 0.5, 6.0),
     ]
+
+
+def test_a_workbook_delivered_twice_leaves_one_group_of_lines(spark):
+    line = lambda n, file: (str(n), "a", None, "2", "44000", "1.5", "7", "France", file, DAY)
+    rows = [line(n, file) for file in ("x", "x.again") for n in range(300)] + [line(n, "y") for n in range(299, 400)]
+    groups = overlap.repeated_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+    held = {tuple(map(tuple, g.held_by)): (g.distinct_lines, g.revenue) for g in groups.collect()}
+    assert held == {
+        (("x", 1), ("x.again", 1)): (299, 299 * 30000.0),
+        (("x", 1), ("x.again", 1), ("y", 1)): (1, 30000.0),
+    }
