@@ -34,6 +34,13 @@ def test_sequences_need_a_later_day_for_each_product(spark):
     assert sequences.next_purchase_patterns(spark.createDataFrame([], CLEAN)).isEmpty()
 
 
+def test_only_products_with_enough_lines_are_gathered_for_each_customer(spark):
+    day = lambda n: DAY.date() + datetime.timedelta(days=n)
+    lines = [(1, "b", day(3)), (1, "a", day(1)), (1, "a", day(1)), (1, "rare", day(2)), (2, "a", day(0)), (2, "b", day(0))]
+    found = sequences.shopping_days(spark.createDataFrame(lines, "CustomerID int, StockCode string, day date"), 2)
+    assert {c: [sorted(codes) for codes in days] for c, days in found.collect()} == {1: [["a"], ["b"]], 2: [["a", "b"]]}
+
+
 def cut_by_trying_all(values):
     n = len(values)
     noise = max(np.mean(np.diff(values) ** 2) / 2, 0.0001)
