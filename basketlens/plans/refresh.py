@@ -114,13 +114,15 @@ def save_stage_tables(
     return raw.sparkSession.createDataFrame(written, "table_name string, rows bigint")
 
 
-def export_dashboard_csv(master: DataFrame, tx: DataFrame, output_dir: str, mode: str = "errorifexists") -> DataFrame:
+def export_dashboard_csv(
+    master: DataFrame, tx: DataFrame, output_dir: str, mode: str = "errorifexists", compression: str = "none"
+) -> DataFrame:
     """Write the master table and the clean lines as CSV folders; returns rows written per dataset."""
     spark = master.sparkSession
     out = output_dir.rstrip("/")
     written = [
-        ("master_customer_analytics", export_csv(master, f"{out}/master_customer_analytics", mode)),
-        ("clean_transactions", export_csv(tx, f"{out}/clean_transactions", mode)),
+        ("master_customer_analytics", export_csv(master, f"{out}/master_customer_analytics", mode, compression)),
+        ("clean_transactions", export_csv(tx, f"{out}/clean_transactions", mode, compression)),
     ]
     return spark.createDataFrame(written, "dataset string, rows bigint")
 
@@ -130,13 +132,16 @@ def run_full_refresh(
     output_dir: str | None = None,
     root: str | None = None,
     prefix: str = "",
+    compression: str = "gzip",
     **params,
 ) -> DataFrame:
     """Profile, clean, score, value and flag customers; store every stage and export.
 
     Quality findings are stored as the table ``quality_report``, logged, and never stop the run. Returns the stored
     master table. Running again on the same input gives the same rows and
-    replaces every stored table.
+    replaces every stored table. The CSV exports are compressed, because as plain
+    text the clean lines take several times the space of all stored tables; pass
+    ``compression='none'`` for a tool that cannot read ``.csv.gz``.
     """
     spark: SparkSession = raw.sparkSession
     # The checks are counted while the raw copy is written, not in a pass of their own.
@@ -149,7 +154,7 @@ def run_full_refresh(
         log.info("quality %s: %s lines (share %s)", row["check"], row["lines"], row["share"])
     master = spark.table(prefix + "master_customer_analytics")
     if output_dir:
-        export_dashboard_csv(master, spark.table(prefix + "clean_transactions"), output_dir)
+        export_dashboard_csv(master, spark.table(prefix + "clean_transactions"), output_dir, compression=compression)
     return master
 
 

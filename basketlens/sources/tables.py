@@ -153,16 +153,19 @@ def _point_table_at(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_FOLDER}' = '{path}') AS SELECT * FROM parquet.`{path}`")
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> int:
     """Write ``df`` as comma-separated text with a header to the folder ``path``.
 
     Fields holding a comma, quote or line break are quoted, with quotes
     doubled inside. Rows are unordered, one part file per partition. Returns
     the number of data rows written, counted while writing. The folder must
-    not exist unless ``mode='overwrite'`` is asked for.
+    not exist unless ``mode='overwrite'`` is asked for. ``compression='gzip'``
+    gives part files ``.csv.gz``, about a fifth as large.
     """
     counted = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**CSV_OPTIONS).csv(
+        path, compression=compression
+    )
     return int(counted.get["rows"])
 
 

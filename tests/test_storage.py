@@ -1,11 +1,13 @@
 import datetime
+import glob
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning
 from basketlens.plans import refresh
-from basketlens.schemas import CLEAN_SCHEMA
+from basketlens.schemas import CLEAN_SCHEMA, MASTER_SCHEMA
 from basketlens.sources.tables import (
     TableExistsError,
     export_csv,
@@ -110,6 +112,15 @@ def test_full_refresh_twice_gives_same_rows(spark, scratch):
     assert first == second and len(first) == 7
 
 
+def test_full_refresh_exports_compressed_text_with_a_header(spark, scratch):
+    refresh.run_full_refresh(raw_frame(spark), f"{scratch}/out", root=scratch, prefix="z_")
+    for name, columns in (("clean_transactions", CLEAN_SCHEMA), ("master_customer_analytics", MASTER_SCHEMA)):
+        files = glob.glob(f"{scratch}/out/{name}/part-*")
+        assert files and all(gzip.open(f, "rt").readline().strip() == ",".join(columns.names) for f in files)
+        back = read_csv_export(spark, f"{scratch}/out/{name}", columns)
+        assert sorted(back.collect(), key=repr) == sorted(spark.table(f"z_{name}").collect(), key=repr)
+
+
 def test_upsert_is_idempotent(spark, scratch):
     from basketlens.operators import customers
 
