@@ -1,6 +1,6 @@
 """Words and hashes of whole texts, computed on the UTF-8 bytes of an Arrow column.
 
-A batch of texts is cut into slices of a few megabytes. Each slice is one byte
+A batch of texts is cut into slices of about a megabyte. Each slice is one byte
 array with the offsets of its documents, so words, lines and their hashes come
 from a handful of numpy operations instead of a Python loop over words. A null
 text counts as empty everywhere in this subpackage.
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: Arrays of 8 bytes for each byte of a slice are held several at a time, in every task.
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

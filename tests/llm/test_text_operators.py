@@ -13,7 +13,7 @@ import pytest
 
 from basketlens.llm import decontamination, lattice_model, repetition, secret_scan, token_counts, token_files
 from basketlens.llm.pieces import load_tokenizer
-from basketlens.llm.text import slices
+from basketlens.llm.text import SpanHashes, find_pieces, slices
 from basketlens.session import run_folder
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -181,3 +181,14 @@ def test_repetitive_texts_take_memory_in_proportion():
 
     peak(1000)  # the first call also builds tables of its own
     assert peak(16000) < 2.5 * peak(8000)
+
+
+def test_hashing_the_pieces_of_a_large_batch_takes_little_memory():
+    texts = pa.array(["some words, " * 80] * 8000)
+    tracemalloc.start()
+    for part in slices(texts):
+        pieces = find_pieces(part, with_space=False)
+        assert len(np.unique(SpanHashes(part.data)(pieces.start, pieces.end))) == 3
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert used < 60 << 20
